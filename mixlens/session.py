@@ -7,19 +7,28 @@ reads that setting and never picks a machine-local folder itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    On a cluster it must be configured; the library never invents one there.
+    A ``local[...]`` session with no setting (a laptop or a test run) gets a
+    fresh temporary folder, since all of its tasks share one machine.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        found = sc.getConf().get("spark.checkpoint.dir", None)
+        if not found and sc.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="mixlens-")
         if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(found)
+            found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
