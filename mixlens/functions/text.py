@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,17 +27,20 @@ def split_on_line_feeds(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _fold(name: str | None) -> str | None:
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().lower()
-
-
-@F.pandas_udf(StringType())
-def fold_name(names: pd.Series) -> pd.Series:
+def fold_name(name: Column) -> Column:
     """Unicode NFC, then surrounding white space removed, then Unicode lower case.
 
     Spark has no Unicode normalization built in, so this is an Arrow-batched
-    Python helper; callers apply it to distinct names only.
+    Python helper; callers apply it to distinct names only. The function is
+    built here rather than at module level so that it travels to the workers
+    by value and needs no copy of this package there.
     """
-    return names.map(_fold)
+
+    @F.pandas_udf(StringType())
+    def fold(names: pd.Series) -> pd.Series:
+        from unicodedata import normalize
+
+        out = [None if v is None else normalize("NFC", v).strip().lower() for v in names]
+        return pd.Series(out, index=names.index, dtype=object)
+
+    return fold(name)

@@ -86,12 +86,13 @@ def create_playlists(spark: SparkSession, root: str) -> DataFrame:
 def append_into(spark: SparkSession, appends: DataFrame, store: str) -> DataFrame:
     """Append track batches to stored playlists, continuing after their last position.
 
-    Placed rows are stored with their ``append_id`` and ``batch_id``; batches
-    already stored are reported from the store and never added twice.
+    Placed rows are stored with their ``append_id`` and ``batch_id``; rows
+    already stored are reported from the store and never added twice, so a
+    batch split over two runs is completed by the second.
     """
     tracks = _stored_tracks(spark, store)
     applied = tracks.where(F.col("batch_id").isNotNull())
-    fresh = appends.join(applied.select("batch_id").distinct(), "batch_id", "left_anti")
+    fresh = appends.join(applied.select("append_id"), "append_id", "left_anti")
     placed = place_appends(fresh, _stored_playlists(spark, store), tracks)
     report = _materialize(spark, placed, store, "append")
     added = report.where(F.col("status") == gen.ADDED).select(

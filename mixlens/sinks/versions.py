@@ -1,0 +1,60 @@
+"""Tables kept as numbered versions, so that a rerun batch rewrites its own version.
+
+A merge job never overwrites the files it reads. Version ``n`` of a table is
+written in full under ``<path>/data/v=<n>`` and only then recorded under
+``<path>/log/v=<n>``; readers see the greatest recorded version. A batch that
+stopped half way left no record, so running it again reads the same previous
+version and writes version ``n`` again: applying a batch twice gives the same
+table as applying it once.
+
+Older versions stay on disk for readers that still use them; removing them is
+left to the table's owner.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}/log")
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The greatest recorded version, below ``before`` when given; None when there is none."""
+    log = _log(spark, path)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col("v") < before)
+    return log.agg(F.max("v")).first()[0]
+
+
+def read_version(spark: SparkSession, path: str, version: int | None, schema: StructType) -> DataFrame:
+    """Rows of ``version`` (an empty table of ``schema`` when ``version`` is None)."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/data/v={version}")
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of the greatest recorded version."""
+    return read_version(spark, path, latest_version(spark, path), schema)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` in full as ``version``, then record it.
+
+    Rewriting a version that was written but not recorded replaces its files.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path}/data/v={version}")
+    spark.range(1).select(F.current_timestamp().alias("written_at")).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/log/v={version}")
