@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, oracle_sql, run_duckdb
-from mixlens.plans import collaboration, documents, incremental, overlap
+from mixlens.plans import catalog, collaboration, documents, incremental, overlap
 
 CASES = {
     "artist_counts": overlap.artist_counts,
@@ -20,6 +20,13 @@ CASES = {
     "credited_artist_counts": documents.credited_artist_counts,
     "collaboration_pairs": collaboration.collaboration_pairs,
     "playlist_snapshots": incremental.upsert_playlist_snapshots,
+    "quarantine_items": documents.quarantine_items,
+    "project_tracks": documents.project_tracks,
+    "load_track_catalog": catalog.load_track_catalog,
+    "refresh_top_tracks": catalog.refresh_top_tracks,
+    "collect_track_ids": catalog.collect_track_ids,
+    "market_coverage": catalog.market_coverage,
+    "top_track_reach": catalog.top_track_reach,
 }
 
 
