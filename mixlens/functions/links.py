@@ -20,3 +20,8 @@ def link_kind(url: Column) -> Column:
 def link_id(url: Column) -> Column:
     """The id a qualifying link names, else NULL."""
     return F.when(url.rlike(SHARE_LINK), F.regexp_extract(url, SHARE_LINK, 2))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlens.functions.links import link_id, link_kind
+from mixlens.functions.links import link_id, link_kind, utc_day
 from mixlens.operators.snapshots import playlist_heads
 from mixlens.sources import read_table
 
@@ -24,7 +24,7 @@ def share_link_kinds(spark: SparkSession, root: str) -> DataFrame:
     """Links per UTC day by the kind of id they carry, with the distinct ids of each kind."""
     parsed = parse_links(read_table(spark, root, "share_links"))
     return parsed.groupBy(
-        F.to_date(F.col("shared_at")).alias("day"),
+        utc_day(F.col("shared_at")).alias("day"),
         F.coalesce(F.col("kind"), F.lit("other")).alias("kind"),
     ).agg(F.count(F.lit(1)).alias("n_links"), F.countDistinct("id").alias("n_ids"))
 

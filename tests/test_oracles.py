@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, oracle_sql, run_duckdb
-from mixlens.plans import catalog, collaboration, documents, incremental, overlap
+from mixlens.plans import catalog, collaboration, documents, incremental, links, overlap, stored
 
 CASES = {
     "artist_counts": overlap.artist_counts,
@@ -27,6 +27,14 @@ CASES = {
     "collect_track_ids": catalog.collect_track_ids,
     "market_coverage": catalog.market_coverage,
     "top_track_reach": catalog.top_track_reach,
+    "repeated_tracks": documents.repeated_tracks,
+    "snapshot_changes": documents.snapshot_changes,
+    "snapshot_history": documents.snapshot_history,
+    "owner_playlist_counts": stored.owner_playlist_counts,
+    "append_batch_status": stored.append_batch_status,
+    "id_from_url": links.id_from_url,
+    "share_link_kinds": links.share_link_kinds,
+    "group_pair_overlap": overlap.group_pair_overlap,
 }
 
 
