@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from mixlens.functions.playlist import primary_artist, reject_reason
 
 
-def playlist_heads(docs: DataFrame) -> DataFrame:
-    """One row per playlist: ``playlist_id, snapshot_id, name, fetched_at`` of its latest row."""
-    latest = docs.groupBy(F.col("id").alias("playlist_id")).agg(
-        F.max(F.struct("fetched_at", "snapshot_id", "name")).alias("h")
-    )
+def playlist_heads(docs: DataFrame, with_name: bool = True) -> DataFrame:
+    """One row per playlist: ``playlist_id, snapshot_id, name, fetched_at`` of its latest row.
+
+    ``with_name=False`` leaves the name out, so the scan never reads it.
+    """
+    fields = ["fetched_at", "snapshot_id"] + (["name"] if with_name else [])
+    latest = docs.groupBy(F.col("id").alias("playlist_id")).agg(F.max(F.struct(*fields)).alias("h"))
     return latest.select(
         "playlist_id",
         F.col("h.snapshot_id").alias("snapshot_id"),
-        F.col("h.name").alias("name"),
+        *([F.col("h.name").alias("name")] if with_name else []),
         F.col("h.fetched_at").alias("fetched_at"),
     )
 
@@ -64,7 +66,7 @@ def pages_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def current_pages(docs: DataFrame) -> DataFrame:
     """The distinct pages of every playlist's current snapshot."""
-    return pages_of(docs, playlist_heads(docs))
+    return pages_of(docs, playlist_heads(docs, with_name=False))
 
 
 def explode_items(pages: DataFrame) -> DataFrame:
