@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, oracle_sql, run_duckdb
-from mixlens.plans import catalog, collaboration, documents, incremental, links, overlap, stored
+from mixlens.plans import (
+    catalog,
+    collaboration,
+    documents,
+    files,
+    generation,
+    incremental,
+    links,
+    overlap,
+    stored,
+)
 
 CASES = {
     "artist_counts": overlap.artist_counts,
@@ -35,6 +45,12 @@ CASES = {
     "id_from_url": links.id_from_url,
     "share_link_kinds": links.share_link_kinds,
     "group_pair_overlap": overlap.group_pair_overlap,
+    "export_drift": files.export_drift,
+    "uncatalogued_tracks": catalog.uncatalogued_tracks,
+    "generation_preview": generation.generation_preview,
+    "group_overlap_summary": overlap.group_overlap_summary,
+    "resolve_share_links": links.resolve_share_links,
+    "concat_track_lists": generation.concat_track_lists,
 }
 
 
