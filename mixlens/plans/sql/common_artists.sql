@@ -3,12 +3,13 @@ WITH counts AS (
   SELECT playlist_id, first_name AS artist, count(*) AS n
   FROM current_items WHERE reason IS NULL GROUP BY 1, 2
 ),
-g AS (SELECT DISTINCT group_id, slot, playlist_id FROM compare_groups)
-SELECT g0.group_id, c0.artist, c0.n AS n_a, c1.n AS n_b, c2.n AS n_c
-FROM g g0
-JOIN g g1 ON g1.group_id = g0.group_id AND g1.slot = 1
-JOIN g g2 ON g2.group_id = g0.group_id AND g2.slot = 2
-JOIN counts c0 ON c0.playlist_id = g0.playlist_id
-JOIN counts c1 ON c1.playlist_id = g1.playlist_id AND c1.artist = c0.artist
-JOIN counts c2 ON c2.playlist_id = g2.playlist_id AND c2.artist = c0.artist
-WHERE g0.slot = 0
+g AS (SELECT DISTINCT group_id, slot, playlist_id FROM compare_groups WHERE slot IN (0, 1, 2)),
+complete AS (SELECT group_id FROM g GROUP BY 1 HAVING count(DISTINCT slot) = 3)
+SELECT g.group_id, c.artist,
+       max(c.n) FILTER (WHERE g.slot = 0) AS n_a,
+       max(c.n) FILTER (WHERE g.slot = 1) AS n_b,
+       max(c.n) FILTER (WHERE g.slot = 2) AS n_c
+FROM g JOIN counts c ON c.playlist_id = g.playlist_id
+WHERE g.group_id IN (SELECT group_id FROM complete)
+GROUP BY 1, 2
+HAVING count(DISTINCT g.slot) = 3
