@@ -18,6 +18,7 @@ from mixlens.operators.overlap import count_artists
 from mixlens.operators.snapshots import current_items, usable_entries
 from mixlens.plans.files import export_artist_files_to, overlap_report_to
 from mixlens.plans.generation import APPENDED_TRACKS, append_into, create_into
+from mixlens.sinks.files import read_lines
 from mixlens.schemas import (
     COMPARE_GROUPS,
     PLAYLIST_DOCS,
@@ -112,11 +113,11 @@ def test_reject_reasons_keep_positions(spark):
 
 def test_export_keeps_ids_and_accents_and_refuses_line_breaks(spark, scratch):
     d = docs(spark, {"007": [track("a", ["Seguí"]), track("b", ["Seguí"])]})
-    back = export_artist_files_to(spark, d, f"{scratch}/ok")
-    assert [(r.playlist_id, r.line_no, r.artist) for r in back.orderBy("line_no").collect()] == [
-        ("007", 1, "Seguí"),
-        ("007", 2, "Seguí"),
-    ]
+    written = export_artist_files_to(spark, d, f"{scratch}/ok")
+    back = read_lines(spark, f"{scratch}/ok", "playlist_id")
+    expected = [("007", 1, "Seguí"), ("007", 2, "Seguí")]
+    assert [(r.playlist_id, r.line_no, r.artist) for r in written.orderBy("line_no").collect()] == expected
+    assert [(r.playlist_id, r.line_no, r.value) for r in back.orderBy("line_no").collect()] == expected
     bad = docs(spark, {"P": [track("a", ["two\nlines"])]})
     with pytest.raises(Exception):
         export_artist_files_to(spark, bad, f"{scratch}/bad")
