@@ -37,6 +37,13 @@ def load_track_catalog(spark: SparkSession, root: str) -> DataFrame:
     return store_clean_catalog(spark, read_table(spark, root, "track_catalog"), out)
 
 
+def top_tracks(spark: SparkSession, root: str, k: int = cat.TOP_K) -> DataFrame:
+    """Every artist's ``k`` best tracks per market in the cleaned catalog, ranked from 1."""
+    return cat.top_tracks(cleaned_catalog(spark, root), k).select(
+        "artist_id", "market", "track_rank", "track_id", "score"
+    )
+
+
 def store_top_tracks(spark: SparkSession, clean: DataFrame, out: str, k: int = cat.TOP_K) -> DataFrame:
     """Replace the top-tracks table at ``out`` in one write and return it as stored."""
     top = cat.top_tracks(clean, k).select("artist_id", "market", "track_rank", "track_id", "score")

@@ -21,6 +21,7 @@ from mixlens.plans import (
 CASES = {
     "artist_counts": overlap.artist_counts,
     "common_artists": overlap.common_artists,
+    "intersect_artists": overlap.intersect_artists,
     "join_counts": overlap.join_counts,
     "sort_counts": overlap.sort_counts,
     "top_artists": overlap.top_artists,
@@ -34,7 +35,7 @@ CASES = {
     "quarantine_items": documents.quarantine_items,
     "project_tracks": documents.project_tracks,
     "load_track_catalog": catalog.load_track_catalog,
-    "refresh_top_tracks": catalog.refresh_top_tracks,
+    "top_tracks": catalog.top_tracks,
     "collect_track_ids": catalog.collect_track_ids,
     "market_coverage": catalog.market_coverage,
     "top_track_reach": catalog.top_track_reach,
@@ -84,8 +85,22 @@ CASES = {
 }
 
 
+# Jobs that store a result already stated by another job's SQL.
+STORED = {
+    "refresh_top_tracks": (catalog.refresh_top_tracks, "top_tracks"),
+}
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, tables):
     root = data_dir(tables)
     assert_same_rows(CASES[name](spark, root), run_duckdb(root, oracle_sql(name)))
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(STORED))
+def test_stored_matches_sql(spark, name, tables):
+    root = data_dir(tables)
+    job, sql = STORED[name]
+    assert_same_rows(job(spark, root), run_duckdb(root, oracle_sql(sql)))

@@ -24,6 +24,8 @@ def _plan(df) -> str:
         documents.playlist_summary,
         documents.project_tracks,
         catalog.refresh_top_tracks,
+        catalog.top_tracks,
+        overlap.intersect_artists,
         catalog.collect_track_ids,
     ],
 )
