@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import snapshots as snap
+from mixlens.operators.ordering import number_within
 from mixlens.session import new_run_dir
 from mixlens.sources import read_playlist_docs, read_table
 
@@ -243,6 +244,73 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def snapshot_sequence(docs: DataFrame) -> DataFrame:
+    """``(playlist_id, snapshot_id, t, seq)``: each playlist's snapshots numbered from 1.
+
+    Snapshots are ordered by their latest fetch ``t``, ties by snapshot id, the
+    same order that picks the current snapshot. The numbering is range
+    partitioned, so a playlist with many snapshots spans many tasks.
+    """
+    snaps = docs.groupBy(F.col("id").alias("playlist_id"), "snapshot_id").agg(
+        F.max("fetched_at").alias("t")
+    )
+    return number_within(snaps, ["playlist_id"], ["t", "snapshot_id"], "seq")
+
+
+def playlist_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per playlist and pair of consecutive snapshots: tracks added, removed, moved and kept."""
+    return snapshot_churn(_docs(spark, root))
+
+
+def snapshot_churn(docs: DataFrame) -> DataFrame:
+    """Tracks added, removed, moved and kept between consecutive snapshots of each playlist.
+
+    Each snapshot's items are resolved with the usual page and position rules.
+    A track is its id (items without one are skipped) at its first position in
+    the snapshot. Added tracks are only in the newer snapshot, removed ones
+    only in the older; a kept track is in both at the same first position and
+    a moved one at different positions. The two snapshots meet in one join on
+    ``(playlist, pair, track)``, so no playlist's history is gathered in one task.
+    """
+    seq = snapshot_sequence(docs).select("playlist_id", "snapshot_id", "seq")
+    items = snap.resolve_positions(snap.explode_items(snap.pages_of(docs, seq)))
+    firsts = (
+        items.where(F.col("track.id").isNotNull())
+        .groupBy("playlist_id", "snapshot_id", F.col("track.id").alias("track_id"))
+        .agg(F.min("pos").alias("pos"))
+        .join(seq, ["playlist_id", "snapshot_id"])
+    )
+    new = firsts.select("playlist_id", "seq", "track_id", F.col("pos").alias("new_pos"))
+    old = firsts.select(
+        "playlist_id", (F.col("seq") + 1).alias("seq"), "track_id", F.col("pos").alias("old_pos")
+    )
+    in_both = F.col("old_pos").isNotNull() & F.col("new_pos").isNotNull()
+    counts = (
+        old.join(new, ["playlist_id", "seq", "track_id"], "full_outer")
+        .groupBy("playlist_id", "seq")
+        .agg(
+            F.count_if(F.col("old_pos").isNull()).alias("n_added"),
+            F.count_if(F.col("new_pos").isNull()).alias("n_removed"),
+            F.count_if(in_both & (F.col("old_pos") != F.col("new_pos"))).alias("n_moved"),
+            F.count_if(in_both & (F.col("old_pos") == F.col("new_pos"))).alias("n_kept"),
+        )
+    )
+    pairs = seq.select("playlist_id", "seq", F.col("snapshot_id").alias("new_snapshot")).join(
+        seq.select(
+            "playlist_id", (F.col("seq") + 1).alias("seq"), F.col("snapshot_id").alias("old_snapshot")
+        ),
+        ["playlist_id", "seq"],
+    )
+    zero = F.lit(0).cast("bigint")
+    return pairs.join(counts, ["playlist_id", "seq"], "left").select(
+        "playlist_id",
+        "old_snapshot",
+        "new_snapshot",
+        F.col("seq").alias("new_seq"),
+        *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ["n_added", "n_removed", "n_moved", "n_kept"]],
+    )
+
+
 def incomplete_playlists(spark: SparkSession, root: str) -> DataFrame:
     """Playlists whose current pages do not cover positions from 0 without gaps or overlaps.
 

@@ -16,6 +16,7 @@ from mixlens.operators import catalog as cat
 from mixlens.operators import generation as gen
 from mixlens.operators.overlap import count_artists
 from mixlens.operators.snapshots import current_items, usable_entries
+from mixlens.plans.documents import snapshot_churn
 from mixlens.plans.files import export_artist_files_to, overlap_report_to
 from mixlens.plans.generation import APPENDED_TRACKS, append_into, create_into
 from mixlens.sinks.files import read_lines
@@ -185,3 +186,58 @@ def test_creating_twice_stores_once(spark, scratch):
     assert first == {"Q": "created"} and second == {"Q": "exists"}
     stored = spark.read.parquet(f"{scratch}/stored_playlists").where(F.col("playlist_id") == "Q")
     assert [(r.is_public) for r in stored.collect()] == [False]
+
+
+def _churn_by_hand(pages):
+    """Brute-force churn: ``pages`` is a list of (playlist, snapshot, fetched_at, offset, track ids)."""
+    snaps = {}
+    for pid, sid, t, _, _ in pages:
+        snaps[(pid, sid)] = max(snaps.get((pid, sid), t), t)
+    order = {}
+    for (pid, sid), t in snaps.items():
+        order.setdefault(pid, []).append((t, sid))
+    firsts = {}
+    for pid, sid, t, off, ids in pages:
+        for i, tid in enumerate(ids):
+            if tid is not None:
+                key = (pid, sid)
+                firsts.setdefault(key, {})
+                firsts[key][tid] = min(firsts[key].get(tid, off + i), off + i)
+    out = set()
+    for pid, seq in order.items():
+        seq.sort()
+        for k in range(1, len(seq)):
+            old, new = firsts.get((pid, seq[k - 1][1]), {}), firsts.get((pid, seq[k][1]), {})
+            both = old.keys() & new.keys()
+            out.add((
+                pid, seq[k - 1][1], seq[k][1], k + 1,
+                len(new.keys() - old.keys()), len(old.keys() - new.keys()),
+                sum(old[x] != new[x] for x in both), sum(old[x] == new[x] for x in both),
+            ))
+    return out
+
+
+def test_churn_over_every_consecutive_snapshot_pair(spark):
+    t = [T0 + dt.timedelta(days=d) for d in range(4)]
+    # Made-up history: a move, a repeated track, a two-page snapshot, an emptied
+    # snapshot, an item without an id, and two snapshots fetched at one instant.
+    pages = [
+        ("P", "s1", t[0], 0, ["a", "b", "c"]),
+        ("P", "s2", t[1], 0, ["b", "a", "a"]),
+        ("P", "s2", t[1], 3, ["d", None]),
+        ("P", "s3", t[2], 0, []),
+        ("P", "s4", t[3], 0, ["a"]),
+        ("Q", "x", t[0], 0, ["z"]),
+        ("Q", "w", t[0], 0, ["z", "y"]),
+        ("R", "only", t[0], 0, ["r"]),
+    ]
+
+    def item(tid):
+        return {"track": {"id": tid, "name": "n", "type": "track", "artists": [{"name": "A", "id": "i"}]}}
+
+    rows = [(pid, sid, "mix", ts, {"offset": off, "items": [item(x) for x in ids]}) for pid, sid, ts, off, ids in pages]
+    got = snapshot_churn(spark.createDataFrame(rows, PLAYLIST_DOCS))
+    assert {tuple(r) for r in got.collect()} == _churn_by_hand(pages)
+    assert got.columns == [
+        "playlist_id", "old_snapshot", "new_snapshot", "new_seq", "n_added", "n_removed", "n_moved", "n_kept"
+    ]

@@ -28,6 +28,7 @@ CASES = {
     "artist_reach": overlap.artist_reach,
     "dominant_artist": overlap.dominant_artist,
     "playlist_summary": documents.playlist_summary,
+    "playlist_churn": documents.playlist_churn,
     "track_reach": documents.track_reach,
     "credited_artist_counts": documents.credited_artist_counts,
     "collaboration_pairs": collaboration.collaboration_pairs,

@@ -22,6 +22,7 @@ def _plan(df) -> str:
         overlap.group_pair_overlap,
         overlap.top_artists,
         documents.playlist_summary,
+        documents.playlist_churn,
         documents.project_tracks,
         catalog.refresh_top_tracks,
         catalog.top_tracks,
