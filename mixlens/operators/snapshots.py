@@ -55,9 +55,13 @@ def pages_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     One row per page offset: repeats of a page collapse to the latest fetched
     copy (ties broken by content hash, so the choice is deterministic).
     """
+    # Repartition on the page key: after a sort-merge semi-join the rows are
+    # hashed by snapshot only, and the windows below would accept that and put
+    # a large snapshot in one task. Under a broadcast semi-join this is the
+    # exchange the window adds anyway.
     rows = page_rows(docs).join(
         chosen.select("playlist_id", "snapshot_id"), ["playlist_id", "snapshot_id"], "left_semi"
-    )
+    ).repartition("playlist_id", "snapshot_id", "offset")
     w = Window.partitionBy("playlist_id", "snapshot_id", "offset").orderBy(
         F.col("fetched_at").desc(), F.xxhash64("items").desc()
     )

@@ -47,3 +47,22 @@ def test_overlap_scans_documents_with_pruned_columns(spark):
     # The snapshot heads read only the three columns they order by.
     assert any("ReadSchema: struct<id:string,snapshot_id:string,fetched_at:timestamp>" in s for s in scans)
     assert all("name:string,fetched_at" not in s for s in scans)
+
+
+def test_page_window_is_keyed_by_page_without_a_broadcast(spark):
+    """With the semi-join sort-merged, pages are still spread by page, not by snapshot."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(overlap.artist_counts(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    assert "SortMergeJoin" in plan
+    window_at = plan.index("Window [row_number()")
+    below = plan[window_at:]
+    assert "Exchange hashpartitioning(playlist_id" in below
+    first_exchange = below[below.index("Exchange hashpartitioning("):].split(")")[0]
+    assert "offset" in first_exchange
