@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from mixlens.session import shared_dir
 
-# Rounds after which the iteration gives up rather than loop forever; the
-# round count is logarithmic, so this is never reached by a real graph.
-MAX_ROUNDS = 64
-
 
 def credited_ids(track: Column) -> Column:
     """The distinct non-NULL artist ids credited on a track, in binary order."""
@@ -58,6 +54,13 @@ def credit_pairs(credits: DataFrame) -> DataFrame:
     )
 
 
+def credit_links(credits: DataFrame) -> DataFrame:
+    """``u, v``: each credit list's first id linked to its other ids, enough to connect them all."""
+    ids = F.col("ids")
+    others = F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0)))
+    return credits.where(F.size(ids) >= 2).select(ids[0].alias("u"), F.explode(others).alias("v"))
+
+
 def pair_track_counts(credits: DataFrame) -> DataFrame:
     """Distinct tracks per pair of artists credited together (NULL track ids not counted)."""
     pairs = credit_pairs(credits.where(F.col("track_id").isNotNull())).distinct()
@@ -92,25 +95,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """The number of edges and a sum of their hashes: equal for equal edge sets."""
+    hashed = F.xxhash64("u", "v").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
+
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the least node connected to each node, itself included.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v``. Rounds run
-    until a large-star round leaves the edge set unchanged.
+    until neither the large-star nor the small-star step changes the edge set.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
+    shared_dir(nodes.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    before = _signature(current)
+    while True:
         larger = _large_star(current).checkpoint()
-        changed = larger.exceptAll(current).limit(1).count() + current.exceptAll(larger).limit(1).count()
+        between = _signature(larger)
         current = _small_star(larger).checkpoint()
-        if changed == 0:
+        after = _signature(current)
+        if before == between == after:
             break
-    else:
-        raise RuntimeError(f"connected components did not settle in {MAX_ROUNDS} rounds")
+        before = after
     label = current.groupBy("u").agg(F.min("v").alias("m"))
     return nodes.join(label, nodes["node"] == label["u"], "left").select(
         "node", F.least(F.col("node"), F.coalesce("m", F.col("node"))).alias("component")

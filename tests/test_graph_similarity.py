@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from mixlens.operators import graph
 from mixlens.operators.similarity import similar_pairs
 from mixlens.operators.snapshots import current_pages, explode_items, usable_entries
@@ -109,3 +110,28 @@ def test_similar_playlists_recall_and_precision(spark):
             assert key in exact and abs(j - exact[key]) <= 1e-9 * exact[key]
         high = [k for k, j in exact.items() if j >= 0.9]
         assert sum(k in got for k in high) >= 0.9 * len(high)
+
+
+def test_components_settle_only_when_both_steps_do(spark):
+    # The large-star step alone leaves this graph unchanged before it is joined up.
+    edges = [("n4", "n1"), ("n4", "n2"), ("n5", "n2"), ("n5", "n3")]
+    got = graph.components(
+        spark.createDataFrame([(f"n{i}",) for i in range(1, 6)], "node string"),
+        spark.createDataFrame(edges, "u string, v string"),
+    ).collect()
+    assert {r.component for r in got} == {"n1"}
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    # Many small random graphs side by side, kept apart by their node numbers.
+    rng = random.Random(5)
+    nodes, edges = [], []
+    for g in range(150):
+        size = rng.randint(2, 9)
+        nodes += [g * 10 + i for i in range(size)]
+        edges += [tuple(g * 10 + rng.randrange(size) for _ in "uv") for _ in range(rng.randint(1, size + 2))]
+    got = graph.components(
+        spark.createDataFrame([(n,) for n in nodes], "node bigint"),
+        spark.createDataFrame(edges, "u bigint, v bigint"),
+    ).collect()
+    assert {r.node: r.component for r in got} == _clusters(nodes, edges)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, oracle_sql, run_duckdb
+from support import assert_same_rows, data_dir, oracle_sql, run_duckdb
 from mixlens.plans.generation import append_tracks, seed_store
 from mixlens.plans.incremental import (
     arrival_batches,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, oracle_sql, run_duckdb
+from support import assert_same_rows, data_dir, oracle_sql, run_duckdb
 from mixlens.plans import (
     artists,
     catalog,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, oracle_sql, run_duckdb
+from support import data_dir, oracle_sql, run_duckdb
 from mixlens.plans import artists
 
 TABLES = ["sf0.001", "sf0.01", "odd"]
