@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.corpus import pieces
+from mixlens.llm.corpus import in_tasks, pieces
 from mixlens.llm.lexicon import Lexicon, compile_lexicon
 
 # Frequent words kept in the lexicon, and chunks a worker remembers before it starts anew.
@@ -174,7 +174,7 @@ def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
                 yield counted()
         yield counted()
 
-    parts = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n bigint")
+    parts = in_tasks(docs.select(F.col(text).alias("text")), count, "word string, n bigint")
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -204,7 +204,7 @@ def encode(
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(run, f"key {kind}, ids binary").withColumnRenamed("key", key)
+    return in_tasks(texts, run, f"key {kind}, ids binary").withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, tokenizer: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -219,4 +219,4 @@ def decode(encoded: DataFrame, tokenizer: str, key: str = "doc_id", ids: str = "
 
     rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key)
+    return in_tasks(rows, run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.llm.corpus import in_tasks
 from mixlens.session import shared_dir
 
 ROLES = ("system", "user", "assistant")
@@ -160,8 +161,8 @@ def format_chats(
 
     seams = {}
     if split:
-        parts = placed.select("key", "part", "place", "role").mapInArrow(
-            sum_up, f"key {kind}, part int, place bigint, cost array<double>"
+        parts = in_tasks(
+            placed.select("key", "part", "place", "role"), sum_up, f"key {kind}, part int, place bigint, cost array<double>"
         )
         joined: dict[tuple, np.ndarray] = {}
         for r in sorted(parts.collect(), key=lambda r: r.place):
@@ -205,7 +206,8 @@ def format_chats(
             ).to_batches()
 
     turn_kind = placed.schema["turn"].dataType.simpleString()
-    out = placed.mapInArrow(
+    out = in_tasks(
+        placed,
         render,
         f"key {kind}, turn {turn_kind}, place bigint, role string, merged boolean, inserted string, rendered string",
     )

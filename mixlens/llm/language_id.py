@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.corpus import pieces
+from mixlens.llm.corpus import in_tasks, pieces
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -100,7 +100,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
             )
 
     known = docs.select(F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text")).dropna()
-    parts = known.mapInArrow(count, "lang string, gram bigint, n bigint")
+    parts = in_tasks(known, count, "lang string, gram bigint, n bigint")
     rows = parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     bits = np.zeros((len(languages), CLASSES * CONTEXTS), np.float32)
@@ -145,5 +145,5 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    out = rows.mapInArrow(run, f"key {kind}, lang_pred string, score double")
+    out = in_tasks(rows, run, f"key {kind}, lang_pred string, score double")
     return out.withColumnRenamed("key", key)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from mixlens.llm.corpus import pieces
+from mixlens.llm.corpus import in_tasks, pieces
 
 WORD_FEATURES = 1 << 16
 STRUCTURE = (
@@ -151,7 +151,7 @@ def fit(
                 lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (numbers, values)]
                 yield pa.RecordBatch.from_arrays([batch["label"], *lists], ["label", "numbers", "values"])
 
-    seen = found.mapInArrow(featurise, "label double, numbers array<bigint>, values array<double>").toPandas()
+    seen = in_tasks(found, featurise, "label double, numbers array<bigint>, values array<double>").toPandas()
     if seen.empty:
         return None
     sizes = seen["numbers"].map(len).to_numpy()
@@ -183,5 +183,5 @@ def score(
         F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), F.col(stated_length).alias("stated")
     )
     kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key)
+    scored = in_tasks(rows, run, f"key {kind}, score double").withColumnRenamed("key", key)
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mixlens.llm.corpus import pieces, stored
+from mixlens.llm.corpus import in_tasks, pieces, stored
 from mixlens.operators.graph import components
 
 SHINGLE_WORDS = 3
@@ -71,7 +71,7 @@ def fingerprints(
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(vote, f"key {kind}, bits bigint").withColumnRenamed("key", key)
+    return in_tasks(texts, vote, f"key {kind}, bits bigint").withColumnRenamed("key", key)
 
 
 def _signed(mask: int) -> int:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from mixlens.llm.corpus import pieces, stored
+from mixlens.llm.corpus import in_tasks, pieces, stored
 from mixlens.llm.run_merge import front_code, front_decode, merge_runs
 
 WINDOW = 200
@@ -92,8 +92,14 @@ def find_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return tuple(map(np.concatenate, zip(*found))) if found else (none, none, none, none)
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every chunk of every text: hashes of its anchor string and of itself, and where it is."""
+def _anchor_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of the anchor string of every chunk."""
+    for batch in _mark(batches, whole=False):
+        yield batch.select(["key"])
+
+
+def _mark(batches: Iterator[pa.RecordBatch], whole: bool = True) -> Iterator[pa.RecordBatch]:
+    """Every chunk of every text: hashes of its anchor string and, if asked for, of itself, and where it is."""
     for batch in pieces(batches, "text", 2 << 20):
         texts = [t or b"" for t in batch["text"].to_pylist()]
         joined = b"".join(texts)
@@ -102,7 +108,7 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, first, last, anchor = find_chunks(np.frombuffer(joined, np.uint8), ends - sizes, ends)
         view, a, lo, hi = memoryview(joined), anchor.tolist(), first.tolist(), (last + WINDOW).tolist()
         keys = np.fromiter((xxh3_64_intdigest(view[i : i + ANCHOR]) for i in a), np.uint64, len(a))
-        wholes = np.fromiter((xxh3_64_intdigest(view[i:j]) for i, j in zip(lo, hi)), np.uint64, len(a))
+        wholes = np.fromiter((xxh3_64_intdigest(view[i:j]) for i, j in zip(lo, hi)), np.uint64, len(a)) if whole else keys
         begin = (ends - sizes)[text]
         yield pa.RecordBatch.from_arrays(
             [
@@ -116,40 +122,59 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+RUNS = (
+    "group int, shared array<int>, rests array<binary>, before array<binary>, doc array<bigint>, same array<int>, "
+    "first array<int>, n array<bigint>, hashes array<bigint>"
+)
+
+
+def _run_batch(rows: list[tuple]) -> pa.RecordBatch:
+    ints, longs, blobs = (pa.list_(t) for t in (pa.int32(), pa.int64(), pa.binary()))
+    types = [pa.int32(), ints, blobs, blobs, longs, ints, ints, longs, longs]
+    names = [c.split()[0] for c in RUNS.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
 def _sorted_runs(groups: int):
-    """Chunks cut from their texts, sorted from the anchor on, one front-coded run for each group."""
+    """Chunks cut from their texts, sorted from the anchor on, one front-coded run for each group.
+
+    Crowded chunks give the hashes of their windows instead, in a row without a group.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list] = {}
         held = 0
 
-        def runs() -> pa.RecordBatch:
-            rows = []
+        def runs() -> Iterator[tuple]:
             for group, chunks in waiting.items():
                 chunks.sort(key=lambda c: c[0])
                 shared, rests = front_code([c[0] for c in chunks])
-                _, before, doc, same, first, n = zip(*chunks)
-                rows.append((group, shared, rests, before, doc, same, first, n))
+                _, *columns = zip(*chunks)
+                yield (group, shared, rests, *columns, None)
             waiting.clear()
-            ints, blobs = pa.list_(pa.int32()), pa.list_(pa.binary())
-            longs = pa.list_(pa.int64())
-            types = [pa.int32(), ints, blobs, blobs, longs, longs, ints, longs]
-            names = ["group", "shared", "rests", "before", "doc", "same", "first", "n"]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for batch in pieces(batches, "text"):
+            crowded = []
             for row in batch.to_pylist():
+                text, view, doc, same = row["text"], memoryview(row["text"]), row["doc"], row["same"]
                 for c in row["chunks"]:
-                    at = c["anchor"]
-                    waiting.setdefault(c["key"] % groups, []).append(
-                        (row["text"][at : c["last"] + WINDOW], row["text"][c["first"] : at], row["doc"], row["same"], c["first"], c["n"])
-                    )
-                    held += 1
+                    first, at, end = c["first"], c["anchor"], c["last"] + WINDOW
+                    if c["crowded"]:
+                        starts = range(first, c["last"] + 1)
+                        hashes = np.fromiter((xxh3_64_intdigest(view[i : i + WINDOW]) for i in starts), np.uint64)
+                        crowded.append((None, None, None, None, [doc], [same], starts, [c["n"]], hashes.view(np.int64)))
+                    else:
+                        waiting.setdefault(c["key"] % groups, []).append(
+                            (text[at:end], text[first:at], doc, same, first, c["n"])
+                        )
+                        held += 1
+            if crowded:
+                yield _run_batch(crowded)
             if held >= MERGED_CHUNKS:
-                yield runs()
+                yield _run_batch(list(runs()))
                 held = 0
         if held:
-            yield runs()
+            yield _run_batch(list(runs()))
 
     return cut
 
@@ -199,27 +224,10 @@ def _merge_group(table: pa.Table) -> pa.Table:
         anchor = runs[r]["first"][k] + len(before[i])
         for name, value in zip(found, (runs[r]["doc"][k], runs[r]["same"][k], anchor - e + 1, anchor - d + WINDOW)):
             found[name].append(value)
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
     return pa.table({name: pa.array(v, t) for (name, v), t in zip(found.items(), types)})
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text", 1 << 20):
-        for row in batch.to_pylist():
-            view = memoryview(row["text"])
-            at = [(i, c["n"]) for c in row["chunks"] for i in range(c["first"], c["last"] + 1)]
-            hashes = np.fromiter((xxh3_64_intdigest(view[i : i + WINDOW]) for i, _ in at), np.uint64, len(at))
-            lo, n = zip(*at)
-            size = len(at)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([row["doc"]] * size, pa.int64()), pa.array([row["same"]] * size, pa.int64()),
-                    pa.array(lo, pa.int32()), pa.array(n, pa.int64()), pa.array(hashes.view(np.int64)),
-                ],
-                ["doc", "same", "lo", "n", "hash"],
-            )
-
-
 def _cut(whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -253,53 +261,46 @@ def _cut(whole_characters: bool):
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc, same, lo, hi``: byte spans of texts that are covered by repeated windows.
 
-    ``texts`` has ``doc``, a hash ``same`` of the text, and ``text`` as bytes.
+    ``texts`` has ``doc``, ``text`` as bytes and a hash ``same`` of it, which tells
+    texts of a repeated ``doc`` apart.
     """
-    spark = texts.sparkSession
-    place = "first int, last int, anchor int"
-    marks = stored(texts.mapInArrow(_mark, f"doc bigint, same bigint, key bigint, whole bigint, {place}"), "chunks")
-    keys = stored(marks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "anchor-strings")
+    # Finding the chunks again costs less than keeping all of them, most of which occur once.
+    keys = in_tasks(texts, _anchor_strings, "key bigint").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    keys = stored(keys.where("n > 1").select("key"), "anchor-strings")
     known = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    marks = in_tasks(texts, _mark, "doc bigint, same int, key bigint, whole bigint, first int, last int, anchor int")
     shared = stored(marks.join(known, "key", "left_semi"), "shared-anchors")
 
     where = F.struct("doc", "same", "first", "last", "anchor")
     wholes = stored(
         shared.groupBy("key", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("at")), "distinct-chunks"
     )
-    in_full = shared.join(wholes.where("n > 1").select("key", "whole"), ["key", "whole"]).select(
+    spans = shared.join(wholes.where("n > 1").select("whole"), "whole", "left_semi").select(
         "doc", "same", F.col("first").alias("lo"), (F.col("last") + WINDOW).alias("hi")
     )
 
     kinds = wholes.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    mixed = stored(wholes.join(kinds, "key").select("key", "kinds", "n", "at.*"), "mixed-chunks")
+    crowded = (F.col("kinds") > CROWDED_CHUNKS).alias("crowded")
+    mixed = stored(wholes.join(kinds, "key").select("key", crowded, "n", "at.*"), "mixed-chunks")
+    by_text = mixed.groupBy("doc", "same").agg(
+        F.collect_list(F.struct("key", "first", "last", "anchor", "n", "crowded")).alias("chunks")
+    )
+    groups = mixed.where("not crowded").count() // MERGED_CHUNKS + 1
+    cut = _same_text(texts, by_text).select("doc", "same", "text", "chunks")
+    runs = stored(in_tasks(cut, _sorted_runs(groups), RUNS), "sorted-runs")
 
-    def with_text(chunks: DataFrame) -> DataFrame:
-        by_text = chunks.groupBy("doc", "same").agg(
-            F.collect_list(F.struct("key", "first", "last", "anchor", "n")).alias("chunks")
-        )
-        return _same_text(texts, by_text).select("doc", "same", "text", "chunks")
-
-    few = mixed.where(F.col("kinds") <= CROWDED_CHUNKS)
-    groups = few.count() // MERGED_CHUNKS + 1
-    blobs, ints, longs = "array<binary>", "array<int>", "array<bigint>"
-    runs = with_text(few).mapInArrow(
-        _sorted_runs(groups),
-        f"group int, shared {ints}, rests {blobs}, before {blobs}, doc {longs}, same {longs}, first {ints}, n {longs}",
+    merged = runs.where("group is not null").groupBy("group").applyInArrow(
+        _merge_group, "doc bigint, same int, lo int, hi int"
     )
-    spans = in_full.unionByName(
-        runs.groupBy("group").applyInArrow(_merge_group, "doc bigint, same bigint, lo int, hi int")
+    windows = runs.where("group is null").select(
+        F.col("doc")[0].alias("doc"), F.col("same")[0].alias("same"), F.col("n")[0].alias("n"),
+        F.explode(F.arrays_zip("first", "hashes")).alias("w"),
+    ).select("doc", "same", "n", F.col("w.first").alias("lo"), F.col("w.hashes").alias("hash"))
+    twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    counted = windows.where("n = 1").join(twice, "hash", "left_semi").select(
+        "doc", "same", "lo", (F.col("lo") + WINDOW).alias("hi")
     )
-    crowded = mixed.where(F.col("kinds") > CROWDED_CHUNKS)
-    if not crowded.isEmpty():
-        windows = stored(
-            with_text(crowded).mapInArrow(_window_hashes, "doc bigint, same bigint, lo int, n bigint, hash bigint"),
-            "crowded-windows",
-        )
-        twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-        spans = spans.unionByName(
-            windows.where("n = 1").join(twice, "hash").select("doc", "same", "lo", (F.col("lo") + WINDOW).alias("hi"))
-        )
-    return spans
+    return spans.unionByName(merged).unionByName(counted)
 
 
 def _same_text(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -326,14 +327,16 @@ def remove_repeats(
     others = [c for c in docs.columns if c != text and c not in measures]
     rows = docs.select(
         F.col(key).cast("bigint").alias("doc"),
-        F.xxhash64(text).alias("same"),
+        F.hash(text).alias("same"),
         F.col(text).cast("binary").alias("text"),
         F.struct(*others).alias("row"),
     )
     spans = repeated_spans(rows.select("doc", "same", "text"))
     by_text = spans.groupBy("doc", "same").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
     kind = rows.schema["row"].dataType.simpleString()
-    cut = _same_text(rows, by_text, "left").select("row", "text", "spans").mapInArrow(
-        _cut(whole_characters), f"row {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+    cut = in_tasks(
+        _same_text(rows, by_text, "left").select("row", "text", "spans"),
+        _cut(whole_characters),
+        f"row {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint",
     )
     return cut.select("row.*", F.col("kept").alias(text), *measures)

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.corpus import pieces, stored
+from mixlens.llm.corpus import in_tasks, pieces, stored
 from mixlens.session import new_run_dir
 
 FRAME_BYTES = 1 << 20
@@ -169,7 +169,7 @@ def write_archive(
             bundle.close()
 
     # Joined on the key, not the digest: copies of one payload stay spread out.
-    return stored(rows.join(again, ["key", "digest"], "left").drop("digest").mapInArrow(write, INDEX), "warc-index")
+    return stored(in_tasks(rows.join(again, ["key", "digest"], "left").drop("digest"), write, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
@@ -208,7 +208,7 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
             yield pa.RecordBatch.from_pylist(out, schema)
 
     placed = index.repartition("bundle").sortWithinPartitions("bundle", "frame", "offset")
-    return placed.mapInArrow(read, RECORD)
+    return in_tasks(placed, read, RECORD)
 
 
 def archive_folder(pages: DataFrame) -> str:
