@@ -50,8 +50,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id, ids, n_tokens, decoded``: packed token ids, and what they decode to."""
     vocabulary = word_tokenizer()
-    encoded = bpe.encode(docs, vocabulary, bpe.frequent_lexicon(docs, vocabulary))
-    return bpe.decode(encoded, vocabulary).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    tokens = bpe.encode_and_decode(docs, vocabulary, bpe.frequent_lexicon(docs, vocabulary))
+    return tokens.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 The corpus' most frequent words are encoded once and compiled into a transducer
 (``lexicon``) that every worker maps into memory. Other words are merged by the
-vocabulary's merge ranks. Either way a word's ids are exactly those of the
+vocabulary's merge ranks, many words at a time. Either way a word's ids are exactly those of the
 tokenizer the vocabulary comes from: text in NFC and lower case, split into words,
 numbers and signs, each ending in ``</w>``.
 """
@@ -15,11 +15,13 @@ import struct
 import unicodedata
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,14 @@ from mixlens.llm.lexicon import Lexicon, compile_lexicon
 
 # Frequent words kept in the lexicon, and chunks a worker remembers before it starts anew.
 LEXICON_WORDS = 50_000
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 # Distinct chunks counted in a task before their words are passed on.
 COUNTED = 400_000
 
 # White space as Unicode defines it; the separators 1C to 1F do not count.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+WORD_OR_END = regex.compile(rf"{WORD.pattern}|\n")
 CHUNK = regex.compile(rf"[^{SPACE}]+")
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
@@ -56,12 +59,14 @@ class WordBpe:
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
-        self.inner = {b: vocab[c] for b, c in BYTE_LETTERS.items()}
-        self.last = {b: vocab[c + end] for b, c in BYTE_LETTERS.items()}
-        # A pair of ids is one number, which a dictionary finds faster than a pair.
+        self.inner = np.array([vocab.get(BYTE_LETTERS[b], -1) for b in range(256)])
+        self.last = np.array([vocab.get(BYTE_LETTERS[b] + end, -1) for b in range(256)])
+        # A pair of ids is one number; the sorted numbers are searched for many pairs at once.
         self.size = max(vocab.values()) + 1
-        self.ranks = {vocab[a] * self.size + vocab[b]: rank for rank, (a, b) in enumerate(model["merges"])}
-        self.merged = [vocab[a + b] for a, b in model["merges"]]
+        pairs = np.array([vocab[a] * self.size + vocab[b] for a, b in model["merges"]])
+        self.rank = np.argsort(pairs)
+        self.pairs = pairs[self.rank]
+        self.merged = np.array([vocab[a + b] for a, b in model["merges"]])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = vocab | self.special
         self.names = [""] * (max(names.values()) + 1)
@@ -86,50 +91,105 @@ class WordBpe:
         # str.split() takes the separators 1C to 1F for white space as well.
         return CHUNK.findall(text) if SEPARATOR.search(text) else text.split()
 
-    def words(self, chunk: str) -> list[str]:
-        """The words, numbers and signs of a chunk, each of which is encoded by itself."""
-        return [chunk] if chunk in self.special else WORD.findall(chunk)
-
-    def merge(self, word: str) -> list[int]:
-        """Token ids of a word: its bytes, merged by lowest rank until no merge is left."""
-        if word in self.special:
-            return [self.special[word]]
-        raw = word.encode("utf-8", "surrogatepass")
-        ids = [self.inner[b] for b in raw]
-        ids[-1] = self.last[raw[-1]]
-        size, rank_of, none = self.size, self.ranks.get, len(self.merged)
-        ranks = [rank_of(a * size + b, none) for a, b in zip(ids, ids[1:])]
-        while ranks:
-            best = min(ranks)
-            if best == none:
+    def words(self, chunks: list[str]) -> list[list[str]]:
+        """The words, numbers and signs of each chunk, each of which is encoded by itself."""
+        # Most chunks are letters only and so a word as they are.
+        mixed = [chunk for chunk in chunks if not chunk.isalpha()]
+        split: list[list[str]] = [[] for _ in mixed]
+        places = iter(split)
+        add = next(places, split).append
+        for word in WORD_OR_END.findall("\n".join(mixed)):
+            if word == "\n":
+                add = next(places).append
+            else:
+                add(word)
+        rest = iter(split)
+        return [[chunk] if chunk.isalpha() else next(rest) for chunk in chunks]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair of ids, or the number of merges if there is none."""
+        pair = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.rank[at], len(self.merged))
+
+    def merge(self, words: Sequence[bytes]) -> list[bytes]:
+        """Packed token ids of each word: its bytes, merged by lowest rank until no merge is left."""
+        out = [b""] * len(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        # Words of like length share a table, so that a long one doesn't widen it for all.
+        scale = np.ceil(np.log2(np.maximum(sizes, 4))).astype(int)
+        for one in np.unique(scale).tolist():
+            own = np.flatnonzero(scale == one)
+            for start in range(0, len(own), max(1, (1 << 21) >> one)):
+                part = own[start : start + max(1, (1 << 21) >> one)]
+                ids, counts = self._merge_table([words[i] for i in part.tolist()], sizes[part])
+                packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+                for i, lo, hi in zip(part.tolist(), [0, *ends], ends):
+                    out[i] = packed[lo:hi]
+        return out
+
+    def _merge_table(self, words: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` in order, and how many each word has. A row is a word."""
+        width, none = int(sizes.max()), len(self.merged)
+        columns = np.arange(width)
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        table = np.full((len(words), width), -1)
+        table[columns < sizes[:, None]] = self.inner[letters]
+        table[np.arange(len(words)), sizes - 1] = self.last[letters[np.cumsum(sizes) - 1]]
+        ranks = np.full((len(words), width), none)
+        ranks[:, :-1] = self._ranks(table[:, :-1], table[:, 1:])
+        final, rows = table.copy(), np.arange(len(words))
+        while True:
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            over = best == none
+            final[rows[over]] = table[over]
+            if over.all():
                 break
-            at = ranks.index(best)
-            ids[at] = self.merged[best]
-            del ids[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of(ids[at - 1] * size + ids[at], none)
-            if at < len(ranks):
-                ranks[at] = rank_of(ids[at] * size + ids[at + 1], none)
-        return ids
+            rows, table, ranks, at, best = (x[~over] for x in (rows, table, ranks, at, best))
+            # Close the gap behind the merged pair, then rank its two new neighbours.
+            line = np.arange(len(rows))
+            after = np.minimum(columns + (columns > at[:, None]), width - 1)
+            table = np.take_along_axis(table, after, 1)
+            table[:, -1] = -1
+            table[line, at] = self.merged[best]
+            ranks = np.take_along_axis(ranks, np.minimum(columns + (columns >= at[:, None]), width - 1), 1)
+            ranks[:, -1] = none
+            ranks[line, at] = self._ranks(table[line, at], table[line, np.minimum(at + 1, width - 1)])
+            left = np.maximum(at - 1, 0)
+            ranks[line, left] = np.where(at > 0, self._ranks(table[line, left], table[line, at]), ranks[line, left])
+        known = final >= 0
+        return final[known], known.sum(1)
 
 
 class _Remembered(dict):
-    """Packed ids by chunk: from memory, else word by word from the lexicon or by merging."""
+    """Packed ids by chunk; ``learn`` takes them from the lexicon or merges them."""
 
     def __init__(self, bpe: WordBpe, lexicon: Lexicon):
-        super().__init__()
         self.bpe, self.lexicon = bpe, lexicon
-
-    def __missing__(self, chunk: str) -> bytes:
-        packed = b"".join(map(self._word, self.bpe.words(chunk)))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = packed
-        return packed
-
-    def _word(self, word: str) -> bytes:
-        found = self.lexicon.find(word.encode("utf-8", "surrogatepass"))
-        return struct.pack(f"<{len(ids := self.bpe.merge(word))}I", *ids) if found is None else found
+        self.start_anew()
+
+    def start_anew(self) -> None:
+        self.clear()
+        self.update((mark, struct.pack("<I", i)) for mark, i in self.bpe.special.items())
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Make sure that every chunk of ``texts`` is known."""
+        chunks = set().union(*texts)
+        new = chunks.difference(self)
+        if len(self) + len(new) > REMEMBERED:
+            self.start_anew()
+            new = chunks.difference(self)
+        owned = self.bpe.words(list(new))
+        words = list({w for some in owned for w in some})
+        raw = [w.encode("utf-8", "surrogatepass") for w in words]
+        packed = self.lexicon.find(raw)
+        unseen = [i for i, p in enumerate(packed) if p is None]
+        for i, ids in zip(unseen, self.bpe.merge([raw[i] for i in unseen])):
+            packed[i] = ids
+        ids_of = dict(zip(words, packed)).__getitem__
+        joined = (ids_of(some[0]) if len(some) == 1 else b"".join(map(ids_of, some)) for some in owned)
+        self.update(zip(new, joined))
 
 
 # What a worker process keeps from task to task: its memory of the lexicon it used last.
@@ -159,9 +219,10 @@ def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
 
         def counted() -> pa.RecordBatch:
             words: Counter = Counter()
-            for chunk, n in seen.items():
-                for word in bpe.words(chunk):
-                    words[word] += n
+            plain = [chunk for chunk in seen if chunk not in bpe.special]
+            for chunk, some in zip(plain, bpe.words(plain)):
+                for word in some:
+                    words[word] += seen[chunk]
             seen.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], ["word", "n"]
@@ -182,7 +243,31 @@ def frequent_lexicon(docs: DataFrame, tokenizer: str, text: str = "text", size:
     """The compiled lexicon of the ``size`` most frequent words of ``docs``."""
     ranked = count_words(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(size)
     bpe = WordBpe(tokenizer)
-    return compile_lexicon({r.word.encode(): bpe.merge(r.word) for r in ranked.select("word").toLocalIterator()})
+    words = [r.word.encode() for r in ranked.select("word").collect()]
+    return compile_lexicon({w: array("I", ids) for w, ids in zip(words, bpe.merge(words))})
+
+
+def _encoded(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = _remembered(*shared.value)
+        for batch in pieces(batches, "text"):
+            texts = [ids.bpe.chunks(t or "") for t in batch["text"].to_pylist()]
+            ids.learn(texts)
+            packed = [b"".join(map(ids.__getitem__, t)) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(packed, pa.binary())], ["key", "ids"])
+
+    return run
+
+
+def _decoded(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, "ids"):
+        texts = [" ".join(map(names.__getitem__, array("I", v or b""))) for v in batch["ids"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
+
+
+def _keyed(rows: DataFrame, key: str, value: str, name: str) -> tuple[DataFrame, str]:
+    rows = rows.select(F.col(key).alias("key"), F.col(value).alias(name))
+    return rows, rows.schema["key"].dataType.simpleString()
 
 
 def encode(
@@ -192,31 +277,27 @@ def encode(
 
     A NULL, empty or blank text has no ids. Repeated rows are encoded each by
     itself. Special tokens written out in a text become their ids. Other columns
-    of ``docs`` are not read. ``unpack`` turns the ids into an array.
+    of ``docs`` are not read.
     """
+    rows, kind = _keyed(docs, key, text, "text")
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, lexicon))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _remembered(*shared.value)
-        for batch in pieces(batches, "text"):
-            packed = [b"".join(map(ids.__getitem__, ids.bpe.chunks(t or ""))) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "ids"])
-
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = texts.schema["key"].dataType.simpleString()
-    return in_tasks(texts, run, f"key {kind}, ids binary").withColumnRenamed("key", key)
+    return in_tasks(rows, _encoded(shared), f"key {kind}, ids binary").withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, tokenizer: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """``key, ids, decoded``: the tokens of the packed ids, joined by blanks."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    rows, kind = _keyed(encoded, key, ids, "ids")
+    shared = encoded.sparkSession.sparkContext.broadcast(WordBpe(tokenizer).names)
+    run = lambda batches: _decoded(shared.value, batches)
+    return in_tasks(rows, run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = WordBpe(shared.value).names.__getitem__
-        for batch in pieces(batches, "ids"):
-            texts = [" ".join(map(name, array("I", v or b""))) for v in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
 
-    rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
-    kind = rows.schema["key"].dataType.simpleString()
+def encode_and_decode(
+    docs: DataFrame, tokenizer: str, lexicon: bytes, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``key, ids, decoded``: what ``decode`` makes of ``encode``'s ids, in one pass over the texts."""
+    rows, kind = _keyed(docs, key, text, "text")
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, lexicon))
+    encoded = _encoded(shared)
+    run = lambda batches: _decoded(_remembered(*shared.value).bpe.names, encoded(batches))
     return in_tasks(rows, run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key)

@@ -42,7 +42,7 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     docs = read_corpus(spark, root, "documents")
     vocabulary = word_tokenizer()
     lexicon = bpe.frequent_lexicon(docs, vocabulary)
-    back = bpe.decode(bpe.encode(docs, vocabulary, lexicon), vocabulary)
+    back = bpe.encode_and_decode(docs, vocabulary, lexicon)
     return back.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),

@@ -3,8 +3,7 @@
 Words share their common beginnings and, by merging equal states, their common
 endings. Each arc carries how many words sort before it, so the sum along a
 word's path is the word's rank, and the rank gives its ids. The whole transducer
-is one flat byte string of arrays that a process can map into memory and search
-in place.
+is one flat string of arrays that a process can map into memory and search in place.
 """
 
 from __future__ import annotations
@@ -55,59 +54,53 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
     reach = []
     for accepts, arcs in states:  # an arc leads to a state frozen earlier
         reach.append(accepts + sum(reach[to] for _, to in arcs))
-    first, labels, targets, before = [0], bytearray(), [], []
-    for accepts, arcs in states:
+    arcs_of, targets, before = [], [], []
+    for state, (accepts, arcs) in enumerate(states):
         passed = int(accepts)
         for label, to in arcs:
-            labels.append(label)
+            arcs_of.append(256 * state + label)
             targets.append(to)
             before.append(passed)
             passed += reach[to]
-        first.append(len(labels))
     ids = [i for w in words for i in entries[w]]
     starts = np.cumsum([0] + [len(entries[w]) for w in words])
-    head = [len(words), len(states), len(labels), len(ids), root]
-    parts = [head, first, targets, before, starts, [a for a, _ in states], ids]
-    return b"".join(np.asarray(p, "<u4").tobytes() for p in parts) + bytes(labels)
+    head = [len(words), len(states), len(arcs_of), len(ids), root]
+    parts = [head, arcs_of, targets, before, starts, [a for a, _ in states], ids]
+    return b"".join(np.asarray(p, "<u4").tobytes() for p in parts)
 
 
 class Lexicon:
-    """A compiled lexicon mapped into memory; ``find`` gives a word's ids as packed bytes."""
+    """A compiled lexicon mapped into memory; ``find`` walks it with many words at once."""
 
     def __init__(self, compiled: bytes):
         # The file has no name and goes with the process that maps it.
         with tempfile.TemporaryFile() as file:
             file.write(compiled)
             file.flush()
-            self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        n_words, n_states, n_arcs, n_ids, self._root = np.frombuffer(self._map, "<u4", 5).tolist()
-        at = 20
-
-        def take(count: int) -> memoryview:
-            nonlocal at
-            view = memoryview(self._map)[at : at + 4 * count].cast("I")
-            at += 4 * count
-            return view
-
-        self._first = take(n_states + 1)
-        self._targets = take(n_arcs)
-        self._before = take(n_arcs)
-        self._starts = take(n_words + 1)
-        self._accepts = take(n_states)
-        self._ids_at = at
-        self._labels = self._map[at + 4 * n_ids :]
-
-    def find(self, word: bytes) -> bytes | None:
-        """The word's ids as little-endian unsigned 32-bit integers, or None if it is not listed."""
-        first, before, targets, arc_of = self._first, self._before, self._targets, self._labels.find
-        state, rank = self._root, 0
-        for byte in word:
-            arc = arc_of(byte, first[state], first[state + 1])
-            if arc < 0:
-                return None
-            rank += before[arc]
-            state = targets[arc]
-        if not self._accepts[state]:
-            return None
-        start, end = self._starts[rank], self._starts[rank + 1]
-        return self._map[self._ids_at + 4 * start : self._ids_at + 4 * end]
+            mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        n_words, n_states, n_arcs, n_ids, self._root = np.frombuffer(mapped, "<u4", 5).tolist()
+        ends = 5 + np.cumsum([n_arcs, n_arcs, n_arcs, n_words + 1, n_states, n_ids])
+        self._arcs, self._targets, self._before, self._starts, self._accepts, self._ids = np.split(
+            np.frombuffer(mapped, "<u4")[5:], ends[:-1] - 5
+        )
+
+    def find(self, words: Sequence[bytes]) -> list[bytes | None]:
+        """Each word's ids as little-endian unsigned 32-bit integers, or None if it is not listed."""
+        out: list[bytes | None] = [None] * len(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        at = np.cumsum(sizes) - sizes
+        word = np.arange(len(words)) if len(self._arcs) else np.zeros(0, np.int64)
+        state, rank, step = np.full(len(word), self._root, np.int64), np.zeros(len(word), np.int64), 0
+        while len(word):
+            done = sizes[word] == step
+            for w, r, s in zip(word[done].tolist(), rank[done].tolist(), state[done].tolist()):
+                if self._accepts[s]:
+                    out[w] = self._ids[self._starts[r] : self._starts[r + 1]].tobytes()
+            word, state, rank = word[~done], state[~done], rank[~done]
+            wanted = (256 * state + letters[at[word] + step]).astype(np.uint32)
+            arc = np.minimum(np.searchsorted(self._arcs, wanted), len(self._arcs) - 1)
+            there = self._arcs[arc] == wanted
+            word, arc = word[there], arc[there]
+            state, rank, step = self._targets[arc].astype(np.int64), rank[there] + self._before[arc], step + 1
+        return out
