@@ -15,7 +15,7 @@ import struct
 import unicodedata
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
 
 import numpy as np
@@ -93,22 +93,19 @@ class WordBpe:
 
     def words(self, chunks: list[str]) -> list[list[str]]:
         """The words, numbers and signs of each chunk, each of which is encoded by itself."""
-        # Most chunks are letters only and so a word as they are.
-        mixed = [chunk for chunk in chunks if not chunk.isalpha()]
-        split: list[list[str]] = [[] for _ in mixed]
-        places = iter(split)
-        add = next(places, split).append
-        for word in WORD_OR_END.findall("\n".join(mixed)):
+        out: list[list[str]] = [[] for _ in chunks]
+        places = iter(out)
+        add = next(places, out).append
+        for word in WORD_OR_END.findall("\n".join(chunks)):
             if word == "\n":
                 add = next(places).append
             else:
                 add(word)
-        rest = iter(split)
-        return [[chunk] if chunk.isalpha() else next(rest) for chunk in chunks]
+        return out
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of ids, or the number of merges if there is none."""
-        pair = left * self.size + right
+        pair = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.rank[at], len(self.merged))
 
@@ -133,10 +130,10 @@ class WordBpe:
         width, none = int(sizes.max()), len(self.merged)
         columns = np.arange(width)
         letters = np.frombuffer(b"".join(words), np.uint8)
-        table = np.full((len(words), width), -1)
+        table = np.full((len(words), width), -1, np.int32)
         table[columns < sizes[:, None]] = self.inner[letters]
         table[np.arange(len(words)), sizes - 1] = self.last[letters[np.cumsum(sizes) - 1]]
-        ranks = np.full((len(words), width), none)
+        ranks = np.full((len(words), width), none, np.int32)
         ranks[:, :-1] = self._ranks(table[:, :-1], table[:, 1:])
         final, rows = table.copy(), np.arange(len(words))
         while True:
@@ -162,6 +159,18 @@ class WordBpe:
         return final[known], known.sum(1)
 
 
+def by_shape(chunks: Iterable[str]) -> tuple[list[str], list[str], list[str]]:
+    """Chunks of letters only, those with one other character at the end, and the rest.
+
+    The first are a word as they are and the second a word and a sign or digit,
+    so only the rest needs the word pattern.
+    """
+    plain, ended, mixed = [], [], []
+    for chunk in chunks:
+        (plain if chunk.isalpha() else ended if chunk[:-1].isalpha() else mixed).append(chunk)
+    return plain, ended, mixed
+
+
 class _Remembered(dict):
     """Packed ids by chunk; ``learn`` takes them from the lexicon or merges them."""
 
@@ -180,16 +189,18 @@ class _Remembered(dict):
         if len(self) + len(new) > REMEMBERED:
             self.start_anew()
             new = chunks.difference(self)
-        owned = self.bpe.words(list(new))
-        words = list({w for some in owned for w in some})
+        plain, ended, mixed = by_shape(new)
+        split = self.bpe.words(mixed)
+        words = {*plain, *(c[:-1] for c in ended), *(c[-1] for c in ended), *(w for some in split for w in some)}
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         packed = self.lexicon.find(raw)
         unseen = [i for i, p in enumerate(packed) if p is None]
         for i, ids in zip(unseen, self.bpe.merge([raw[i] for i in unseen])):
             packed[i] = ids
         ids_of = dict(zip(words, packed)).__getitem__
-        joined = (ids_of(some[0]) if len(some) == 1 else b"".join(map(ids_of, some)) for some in owned)
-        self.update(zip(new, joined))
+        self.update(zip(plain, map(ids_of, plain)))
+        self.update((c, ids_of(c[:-1]) + ids_of(c[-1])) for c in ended)
+        self.update((c, b"".join(map(ids_of, some))) for c, some in zip(mixed, split))
 
 
 # What a worker process keeps from task to task: its memory of the lexicon it used last.
@@ -218,9 +229,12 @@ def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
         bpe, seen = WordBpe(shared.value), Counter()
 
         def counted() -> pa.RecordBatch:
-            words: Counter = Counter()
-            plain = [chunk for chunk in seen if chunk not in bpe.special]
-            for chunk, some in zip(plain, bpe.words(plain)):
+            plain, ended, mixed = by_shape(chunk for chunk in seen if chunk not in bpe.special)
+            words = Counter({chunk: seen[chunk] for chunk in plain})
+            for chunk in ended:
+                words[chunk[:-1]] += seen[chunk]
+                words[chunk[-1]] += seen[chunk]
+            for chunk, some in zip(mixed, bpe.words(mixed)):
                 for word in some:
                     words[word] += seen[chunk]
             seen.clear()
