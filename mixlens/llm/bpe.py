@@ -30,7 +30,7 @@ from mixlens.llm.lexicon import Lexicon, compile_lexicon
 
 # Frequent words kept in the lexicon, and chunks a worker remembers before it starts anew.
 LEXICON_WORDS = 50_000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # Distinct chunks counted in a task before their words are passed on.
 COUNTED = 400_000
 
