@@ -20,7 +20,7 @@ from mixlens.functions.playlist import playlist_body
 from mixlens.functions.text import split_on_line_feeds
 from mixlens.operators import catalog as cat
 from mixlens.operators import generation as gen
-from mixlens.operators.snapshots import usable_entries
+from mixlens.operators.snapshots import current_items
 from mixlens.operators.stored import place_appends
 from mixlens.schemas import STORED_PLAYLISTS, STORED_TRACKS
 from mixlens.session import new_run_dir
@@ -172,47 +172,35 @@ def generated_playlist_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist that generation would fill: how many of its tracks current playlists already hold.
 
     A generated playlist is a requested playlist without stored tracks whose
-    seeds contribute at least one top SE track. ``n_tracks`` counts its distinct
-    tracks, ``n_present`` those with a usable entry in some current playlist,
-    and ``present_share`` is their ratio; a share near one marks a playlist
-    that brings listeners nothing new.
-
-    Both sides meet on ``track_id``: the current side is reduced to one row per
-    track before the join, so its size is bounded by the distinct tracks, and a
-    track shared by many generated playlists is a many-to-one probe that AQE
-    can split when it is hot.
+    seeds contribute at least one top SE track. ``n_tracks`` counts its tracks,
+    ``n_known`` those that stand in some current playlist, whoever the artist;
+    a track that several seeds contribute counts each time. A ``share`` of one
+    marks a playlist that brings listeners nothing new.
+
+    The current side is reduced to one row per track before the join, so a hot
+    track is a many-to-one probe that adaptive execution can split.
     """
-    requests = read_table(spark, root, "playlist_requests")
-    stored_tracks = read_table(spark, root, "stored_tracks")
-    targets = gen.playlists_to_fill(requests, stored_tracks)
-    seeds = gen.seed_rows(read_table(spark, root, "mix_artists")).join(
-        targets, "playlist_id", "left_semi"
+    targets = gen.playlists_to_fill(
+        read_table(spark, root, "playlist_requests"), read_table(spark, root, "stored_tracks")
     )
+    seeds = read_table(spark, root, "mix_artists").where(F.col("artist_id").isNotNull())
     tracks = (
-        seeds.join(top_se_tracks(spark, root).select("artist_id", "track_id"), "artist_id")
+        seeds.join(targets, "playlist_id", "left_semi")
+        .join(top_se_tracks(spark, root).select("artist_id", "track_id"), "artist_id")
         .select("playlist_id", "track_id")
-        .distinct()
     )
-    present = (
-        usable_entries(read_table(spark, root, "playlist_docs"))
-        .where(F.col("track_id").isNotNull())
+    known = (
+        current_items(read_table(spark, root, "playlist_docs"))
+        .where(F.col("track_id").isNotNull() & (F.col("track_type") == "track"))
         .select("track_id")
         .distinct()
-        .select("track_id", F.lit(True).alias("present"))
+        .withColumn("known", F.lit(True))
     )
+    n_tracks, n_known = F.count(F.lit(1)), F.count("known")
     return (
-        tracks.join(present, "track_id", "left")
+        tracks.join(known, "track_id", "left")
         .groupBy("playlist_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_tracks"),
-            F.count_if(F.col("present")).alias("n_present"),
-        )
-        .select(
-            "playlist_id",
-            "n_tracks",
-            "n_present",
-            (F.col("n_present") / F.col("n_tracks")).alias("present_share"),
-        )
+        .agg(n_tracks.alias("n_tracks"), n_known.alias("n_known"), (n_known / n_tracks).alias("share"))
     )
 
 

@@ -50,6 +50,7 @@ CASES = {
     "group_pair_overlap": overlap.group_pair_overlap,
     "export_drift": files.export_drift,
     "uncatalogued_tracks": catalog.uncatalogued_tracks,
+    "generated_playlist_coverage": generation.generated_playlist_coverage,
     "generation_preview": generation.generation_preview,
     "group_overlap_summary": overlap.group_overlap_summary,
     "resolve_share_links": links.resolve_share_links,
