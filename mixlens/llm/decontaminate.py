@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,29 +51,29 @@ def _weighted(runs: Column) -> Column:
     )
 
 
-def _signed(mask: int) -> int:
-    return mask - (1 << 64) if mask >> 63 else mask
+def _masks(masks: list[int]) -> Column:
+    """An array literal of 64-bit masks, as the signed longs Spark holds."""
+    return F.lit(np.array(masks, np.uint64).view(np.int64))
 
 
 def _fingerprint(runs: Column) -> Column:
     """A bit is set if it is set in over half of the hashes."""
-    masks = F.array(*[F.lit(_signed(1 << b)) for b in range(64)])
     set_in = lambda m: F.size(F.filter(runs, lambda h: h.bitwiseAND(m) != 0))
-    won = F.filter(masks, lambda m: 2 * set_in(m) > F.size(runs))
+    won = F.filter(_masks([1 << b for b in range(64)]), lambda m: 2 * set_in(m) > F.size(runs))
     return F.aggregate(won, F.lit(0).cast("bigint"), lambda a, m: a.bitwiseOR(m))
 
 
 def _blocks(bits: Column, reach: int) -> Column:
     """``block, value`` for every block of ``bits``, with all values up to ``reach`` bits away."""
     edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    keys = []
-    for block, (lo, hi) in enumerate(zip(edges, edges[1:])):
-        own = bits.bitwiseAND(F.lit(_signed(sum(1 << b for b in range(lo, hi)))))
-        for n in range(reach + 1):
-            for flipped in combinations(range(lo, hi), n):
-                changed = own.bitwiseXOR(F.lit(_signed(sum(1 << b for b in flipped))))
-                keys.append(F.struct(F.lit(block).alias("block"), changed.alias("value")))
-    return F.array(*keys)
+
+    def nearby(block: int, lo: int, hi: int) -> Column:
+        own = bits.bitwiseAND(_masks([sum(1 << b for b in range(lo, hi))])[0])
+        flips = [sum(1 << b for b in some) for n in range(reach + 1) for some in combinations(range(lo, hi), n)]
+        key = lambda flip: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(flip).alias("value"))
+        return F.transform(_masks(flips), key)
+
+    return F.flatten(F.array(*[nearby(i, lo, hi) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]))
 
 
 def _slack() -> Column:
