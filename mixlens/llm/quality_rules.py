@@ -167,5 +167,8 @@ def keep_passing(
     docs: DataFrame, text: str = "text", thresholds: Sequence[Threshold] = THRESHOLDS
 ) -> DataFrame:
     """The rows of ``docs`` whose text ``judge`` keeps, unchanged, in one scan without a join."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), _measures(F.col(text)).alias("m"))
+    # The filter on a generated column stays above it, so each text is measured once;
+    # on a projected one Spark would repeat the measures in every condition.
+    measured = F.explode(F.array(_measures(F.col(text)))).alias("m")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), measured)
     return _rate(whole, thresholds).where("kept").select("row.*")
