@@ -1,28 +1,22 @@
 """Benchmark decontamination: find benchmark items inside documents.
 
 A document's words are compared with an item in windows of the item's own length.
-Windows are laid around the places where document and item share a run of five
-words; a window that is 0.8 alike always shares such runs, so none is missed. Windows and
-items get SimHash fingerprints. A multi-index over seven blocks of bits finds every
-item whose fingerprint is within the radius: at least one block then differs in
-two bits or fewer. The exact similarity of the weighted word runs decides. All of
-it is column expressions and joins.
+A window and an item are as alike as the runs of five words they share, in
+whatever order these stand, so moved sentences do not hide an item. Every window is
+rated exactly: each shared run counts for a range of window starts, and adding up
+where these ranges begin and end gives the number of shared runs of all windows in
+one sweep. All of it is column expressions and joins.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixlens.llm.corpus import let, stored
+from mixlens.llm.corpus import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 20
-BLOCKS = 7
 # Word runs of the benchmark sent to every executor at the most; beyond it they are joined.
 BROADCAST_RUNS = 1_000_000
 
@@ -41,49 +35,21 @@ def _runs(words: Column, size: Column | int) -> Column:
     return F.when(F.size(words) < size, F.array().cast("array<bigint>")).otherwise(hashed)
 
 
-def _weighted(runs: Column) -> Column:
-    """The runs with repeats told apart by number, so that sets of them count every occurrence."""
-    numbered = lambda r: F.transform(
-        r, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(r, 1, i), lambda x: x == h)))
-    )
-    return let(
-        runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.transform(r, lambda h: F.xxhash64(h, F.lit(0)))).otherwise(numbered(r))
-    )
-
-
-def _masks(masks: list[int]) -> Column:
-    """An array literal of 64-bit masks, as the signed longs Spark holds."""
-    return F.lit(np.array(masks, np.uint64).view(np.int64))
-
-
-def _fingerprint(runs: Column) -> Column:
-    """A bit is set if it is set in over half of the hashes."""
-    set_in = lambda m: F.size(F.filter(runs, lambda h: h.bitwiseAND(m) != 0))
-    won = F.filter(_masks([1 << b for b in range(64)]), lambda m: 2 * set_in(m) > F.size(runs))
-    return F.aggregate(won, F.lit(0).cast("bigint"), lambda a, m: a.bitwiseOR(m))
-
-
-def _blocks(bits: Column, reach: int) -> Column:
-    """``block, value`` for every block of ``bits``, with all values up to ``reach`` bits away."""
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+def _steps(places: Column, times: Column, n_runs: Column) -> Column:
+    """Where the windows begin and cease to count each of a run's ``places``.
 
-    def nearby(block: int, lo: int, hi: int) -> Column:
-        own = bits.bitwiseAND(_masks([sum(1 << b for b in range(lo, hi))])[0])
-        flips = [sum(1 << b for b in some) for n in range(reach + 1) for some in combinations(range(lo, hi), n)]
-        key = lambda flip: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(flip).alias("value"))
-        return F.transform(_masks(flips), key)
-
-    return F.flatten(F.array(*[nearby(i, lo, hi) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]))
-
-
-def _slack() -> Column:
-    """How far the most similar window can lie from where the words line up.
-
-    Windows of ``n`` runs that are ``s`` alike differ in at most ``n (1 - s) / (1 + s)``
-    of them, and every word of a shift costs one.
+    A window counts a run no more often than the item has it: a place counts only
+    while the one ``times`` places before it lies outside.
     """
-    runs = F.col("n_words") - F.col("size") + 1
-    return F.floor(runs * (1 - SIMILARITY) / (1 + SIMILARITY)).cast("int")
+    step = lambda start, change: F.struct(start.cast("int").alias("start"), F.lit(change).alias("change"))
+    return F.flatten(
+        F.transform(
+            places,
+            lambda p, i: F.array(
+                step(F.greatest(p - n_runs + 1, F.get(places, (i - times).cast("int")) + 1), 1), step(p + 1, -1)
+            ),
+        )
+    )
 
 
 def find_contamination(
@@ -98,68 +64,58 @@ def find_contamination(
     """
     words = benchmark.select(F.col(item).alias("item"), _words(F.col(text)).alias("words")).where(F.size("words") > 0)
     size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
-    items = stored(
-        words.select("item", F.size("words").alias("n_words"), size.alias("size"), _runs(F.col("words"), size).alias("runs"))
-        .distinct(),
-        "benchmark-items",
+    items = words.select("item", F.size("words").alias("n_words"), size.alias("size"), _runs(F.col("words"), size).alias("runs"))
+    version = ["item", "item_digest", "n_words", "n_runs", "size"]
+    runs = stored(
+        items.distinct()
+        .select("item", F.xxhash64("runs").alias("item_digest"), "n_words", F.size("runs").alias("n_runs"), "size", F.explode("runs").alias("run"))
+        .groupBy(*version, "run")
+        .agg(F.count(F.lit(1)).alias("times")),
+        "benchmark-runs",
     )
-    runs = items.select("item", "n_words", "size", F.posexplode("runs").alias("at", "run"))
     wanted = runs.select("size", "run").distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_RUNS else wanted
-    sizes = sorted(r.size_ for r in items.select(F.col("size").alias("size_")).distinct().collect())
+    sizes = sorted(r.size_ for r in runs.select(F.col("size").alias("size_")).distinct().collect())
 
     texts = docs.select(F.col(key).alias("key"), _words(F.col(text)).alias("words")).where(F.col("key").isNotNull())
-    by_size = F.array(*[F.struct(F.lit(s).alias("size"), _runs(F.col("words"), s).alias("runs")) for s in sizes or [1]])
+    # Rows that share a key but not their words are texts of their own.
+    texts = texts.select("key", "words", F.xxhash64("words").alias("digest"), F.size("words").alias("length"))
+    own = ["key", "digest", "length"]
     if len(sizes) == 1:
-        placed = texts.select("key", F.lit(sizes[0]).alias("size"), F.posexplode(_runs(F.col("words"), sizes[0])).alias("place", "run"))
+        placed = texts.select(*own, F.lit(sizes[0]).alias("size"), F.posexplode(_runs(F.col("words"), sizes[0])).alias("place", "run"))
     else:
-        placed = texts.select("key", F.explode(by_size).alias("s")).select(
-            "key", "s.size", F.posexplode("s.runs").alias("place", "run")
+        by_size = F.array(*[F.struct(F.lit(s).alias("size"), _runs(F.col("words"), s).alias("runs")) for s in sizes or [1]])
+        placed = texts.select(*own, F.explode(by_size).alias("s")).select(
+            *own, "s.size", F.posexplode("s.runs").alias("place", "run")
         )
     hits = stored(placed.join(wanted, ["size", "run"]), "benchmark-hits")
 
     # A window alike enough shares at least that part of the item's runs.
-    windows = hits.join(runs, ["size", "run"]).groupBy("key", "item", "n_words", "size", (F.col("place") - F.col("at")).alias("start")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    likely = (
-        windows.groupBy("key", "item", "n_words", "size")
-        .agg(F.sum("n").alias("n"), F.collect_list("start").alias("starts"))
-        .where(F.col("n") >= SIMILARITY * (F.col("n_words") - F.col("size") + 1))
-        .select("key", "n_words", "size", F.explode("starts").alias("start"), _slack().alias("slack"))
-        .select("key", "n_words", "size", F.explode(F.sequence(F.col("start") - F.col("slack"), F.col("start") + F.col("slack"))).alias("start"))
-        .distinct()
-    )
-    by_text = likely.groupBy("key").agg(F.collect_list(F.struct("start", "n_words", "size")).alias("windows"))
-
-    def window(words: Column, w: Column) -> Column:
-        first = F.greatest(w["start"], F.lit(0))
-        own = F.slice(words, first + 1, F.greatest(w["start"] + w["n_words"] - first, F.lit(0)))
-        return F.struct(first.alias("start"), w["n_words"].alias("n_words"), _runs(own, w["size"]).alias("runs"))
-
-    cut = let(F.col("words"), lambda words: F.transform("windows", lambda w: window(words, w)))
-    found = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .join(by_text, "key")
-        .select("key", "windows", _words(F.col("text")).alias("words"))
-        .select("key", F.explode(cut).alias("w"))
-        .select("key", "w.*")
-        .where(F.size("runs") > 0)
-        .select("*", _fingerprint(F.col("runs")).alias("bits"))
+    pair = [*own, *version]
+    shared = (
+        hits.groupBy(*own, "size", "run")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .join(runs, ["size", "run"])
+        .groupBy(*pair)
+        .agg(F.sum(F.least(F.size("places"), "times")).alias("n"), F.collect_list(F.struct("places", "times")).alias("shared"))
+        .where(F.col("n") / F.col("n_runs") >= SIMILARITY)
     )
-    found = stored(found, "benchmark-windows")
-    known = items.select("item", "n_words", F.col("runs").alias("item_runs"), _fingerprint(F.col("runs")).alias("item_bits"))
-    known = known.select("*", F.explode(_blocks(F.col("item_bits"), RADIUS // BLOCKS)).alias("k"))
-    close = (
-        found.select("*", F.explode(_blocks(F.col("bits"), 0)).alias("k"))
-        .join(known, ["n_words", "k"])
-        .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-        .select("key", "item", "start", "n_words", "runs", "item_runs")
-        .distinct()
+    steps = shared.select(*pair, F.explode("shared").alias("s")).select(
+        *pair, F.inline(_steps(F.col("s.places"), F.col("s.times"), F.col("n_runs")))
     )
-    common = F.size(F.array_intersect(_weighted(F.col("runs")), _weighted(F.col("item_runs"))))
-    rated = close.select("key", "item", "start", "n_words", F.size("runs").alias("a"), F.size("item_runs").alias("b"), common.alias("c"))
-    rated = rated.select("*", (F.col("c") / (F.col("a") + F.col("b") - F.col("c"))).alias("similarity"))
+    sweep = Window.partitionBy(*pair).orderBy("start")
+    # From ``start`` up to ``last``, all windows share the same number of runs.
+    stretches = steps.select(
+        *pair, "start", (F.lead("start").over(sweep) - 1).alias("last"), F.sum("change").over(sweep).alias("common")
+    ).where("start <= last and common > 0")
+
+    # Windows are cut off where the text begins and ends, so the shortest of a stretch is its first or last.
+    in_text = F.col("length") - F.col("size") + 1
+    inside = lambda at: F.least(at + F.col("n_runs"), in_text) - F.greatest(at, F.lit(0))
+    first, last = F.col("start"), F.col("last")
+    start = F.when(inside(last) < inside(first), last).otherwise(first)
+    similarity = F.col("common") / (F.least(inside(first), inside(last)) + F.col("n_runs") - F.col("common"))
+    rated = stretches.select("key", "item", "n_words", F.greatest(start, F.lit(0)).alias("start"), similarity.alias("similarity"))
     best = rated.where(F.col("similarity") >= SIMILARITY).groupBy("key", "item").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best")
     )

@@ -40,6 +40,12 @@ def test_leaks_equal_a_comparison_with_every_window(spark):
             copy[place : place + 1] = rng.choice([[], ["changed"], [copy[place], "added"]])
         text = [word() for _ in range(rng.randrange(40))] + copy + [word() for _ in range(rng.randrange(40))]
         docs.append(rng.choice([" ", ", ", "\n"]).join(text).upper())
+    # Invented copies of the longest items with their sentences in another order.
+    moved = range(len(docs), len(docs) + 6)
+    for item in items[6:8]:
+        copy = item.split()
+        for cut in (10, 30, 45):
+            docs.append(" ".join([word() for _ in range(20)] + copy[cut:] + copy[:cut] + [word() for _ in range(20)]))
     found = decontaminate.find_contamination(
         spark.createDataFrame([(i, t, i) for i, t in enumerate(docs)], "doc_id long, text string, size long"),
         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
@@ -54,5 +60,6 @@ def test_leaks_equal_a_comparison_with_every_window(spark):
     rows = found.collect()
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in rows} == want
     assert len(rows) == len(want) > 40
+    assert {d for d, _ in want} >= {*moved}
     for r in rows:
         assert 0 <= r.start_word < len(words_of(docs[r.doc_id]))
