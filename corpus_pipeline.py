@@ -20,16 +20,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     return quality_rules.keep_passing(docs)
 
 
+def _numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number of its own for every row, and the name of that column.
+
+    Ids may be missing or shared by different texts, so they cannot tell rows apart.
+    """
+    number, taken = "row_number", {c.lower() for c in docs.columns}
+    while number in taken:
+        number += "_"
+    return stored(docs.withColumn(number, F.monotonically_increasing_id()), job), number
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Rows without an id are kept; of repeated rows of one id, one stays.
+    A row without an id stays only if no row of its group has one.
     """
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    numbered = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return numbered.unionByName(kept.where("doc_id is null"))
+    rows, number = _numbered(docs, "numbered-copies")
+    groups = simhash.near_duplicates(rows, number).select(number, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number)
+    firsts = groups.join(rows.select(number, "doc_id"), number).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select(f"first.{number}"), number, "left_semi").select(*docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,8 +54,9 @@ def remove_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    leaks = decontaminate.find_contamination(docs, read_corpus(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows, number = _numbered(docs, "numbered-leaks")
+    leaks = decontaminate.find_contamination(rows, read_corpus(spark, root, "benchmark"), number)
+    return rows.join(leaks.select(number).distinct(), number, "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

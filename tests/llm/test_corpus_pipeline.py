@@ -44,6 +44,20 @@ def test_each_stage_takes_effect(spark, scratch):
     assert all(r.n_tokens * 4 == len(r.ids) > 0 for r in got)
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_text(spark, scratch):
+    rng = random.Random(18)
+    a, b, c, d, item = (_prose(rng, 80) for _ in range(5))
+    leak = f"{_prose(rng, 30)} {item} {_prose(rng, 30)}"
+    _write(spark, scratch, "benchmark", [(1, item)])
+    rows = [(1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (3, d), (3, leak), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    once = corpus_pipeline.keep_one_of_each(spark, docs, scratch)
+    assert texts(once) == sorted([(1, a), (1, b), (None, c), (3, d), (3, leak)], key=str)
+    clean = corpus_pipeline.remove_leaks(spark, docs, scratch)
+    assert texts(clean) == sorted(rows[:7], key=str)
+
+
 def test_stages_take_empty_tables(spark):
     folder = tempfile.mkdtemp(prefix="mixlens-empty-")
     _write(spark, folder, "documents", [])
