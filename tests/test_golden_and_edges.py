@@ -99,6 +99,17 @@ def test_empty_playlist_leaves_only_the_header(spark, scratch):
     assert [r.line_no for r in report.collect()] == [0]
 
 
+def test_overlap_report_sets_unusable_items_aside(spark, scratch):
+    unusable = [{"track": None}, track("ep", None, type_="episode"), track("none", [])]
+    d = docs(spark, {"A": [track("a", ["X"]), *unusable], "B": [track("b", ["X"])]})
+    report = overlap_report_to(spark, d, groups(spark, "g", ["A", "B"]), scratch)
+    assert [r.line for r in report.where("line_no > 0").collect()] == ["X\t\t(1,1)"]
+    rejected = spark.read.parquet(f"{scratch}/rejected").orderBy("pos").collect()
+    assert [tuple(r) for r in rejected] == [
+        ("A", 1, None, "null_track"), ("A", 2, "t_ep", "not_a_track"), ("A", 3, "t_none", "no_artist")
+    ]
+
+
 def test_reject_reasons_keep_positions(spark):
     items = [
         track("ok0", ["X"]),
