@@ -17,7 +17,7 @@ from mixlens.operators import generation as gen
 from mixlens.operators.overlap import count_artists
 from mixlens.operators.snapshots import current_items, usable_entries
 from mixlens.plans.documents import snapshot_churn
-from mixlens.plans.files import export_artist_files_to, overlap_report_to
+from mixlens.plans.files import export_artist_files_to, labelled_lines, overlap_from_files, overlap_report_to
 from mixlens.plans.generation import APPENDED_TRACKS, append_into, create_into
 from mixlens.sinks.files import read_lines
 from mixlens.schemas import (
@@ -28,7 +28,7 @@ from mixlens.schemas import (
     TRACK_APPENDS,
     TRACK_CATALOG,
 )
-from mixlens.sources import read_playlist_docs
+from mixlens.sources import read_artist_files, read_playlist_docs
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -110,6 +110,20 @@ def test_overlap_report_sets_unusable_items_aside(spark, scratch):
     ]
 
 
+def test_overlap_from_text_files(spark, scratch):
+    files = {"exports/a b+é%20.txt": "Two\rHalf\r\nX\n\nX\n", "exports/day/b.txt": "X\nTwo\rHalf\n", "c.txt": "X\n"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    lines = read_artist_files(spark, scratch)
+    labels = spark.createDataFrame(list(zip(files, "AB")), "source_name string, playlist_id string")
+    named = labelled_lines(lines, labels).where("playlist_id = 'A'").orderBy("line_no").collect()
+    assert [(r.line_no, r.artist) for r in named] == [(1, "Two\rHalf"), (2, "X"), (3, ""), (4, "X")]
+    shared = overlap_from_files(lines, labels, groups(spark, "g", ["A", "B"])).collect()
+    assert {(r.artist, *r.counts) for r in shared} == {("Two\rHalf", 1, 1), ("X", 2, 1)}
+
+
 def test_reject_reasons_keep_positions(spark):
     items = [
         track("ok0", ["X"]),
