@@ -24,8 +24,11 @@ def cleaned_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_clean_catalog(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
-    """Write the cleaned catalog partitioned by market and return it as stored."""
-    clean = cat.clean_catalog(catalog).repartition("market")
+    """Write the cleaned catalog partitioned by market and return it as stored.
+
+    Several tasks write a large market, each the rows of some artists.
+    """
+    clean = cat.clean_catalog(catalog).repartition("market", "artist_id")
     replace_table(clean, out, partition_by=["market"])
     stored = spark.read.schema(TRACK_CATALOG).parquet(out)
     return stored.select(*[f.name for f in TRACK_CATALOG.fields])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import data_dir
 from mixlens.plans import catalog, documents, overlap
+from mixlens.schemas import TRACK_CATALOG
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -66,3 +68,18 @@ def test_page_window_is_keyed_by_page_without_a_broadcast(spark):
     assert "Exchange hashpartitioning(playlist_id" in below
     first_exchange = below[below.index("Exchange hashpartitioning("):].split(")")[0]
     assert "offset" in first_exchange
+
+
+def test_several_tasks_write_a_large_market(spark, scratch):
+    rows = spark.range(400).selectExpr(
+        "concat('a', id) artist_id", "'SE' market", "concat('t', id) track_id", "1 score", "concat('n', id) track_name", "timestamp'2026-10-01' fetched_at"
+    )
+    tracks = rows.select(*[F.col(f.name).cast(f.dataType) for f in TRACK_CATALOG.fields])
+    # Tiny partitions would otherwise be joined into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = catalog.store_clean_catalog(spark, tracks, f"{scratch}/catalog")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stored.count() == 400
+    assert len(stored.inputFiles()) > 1
