@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ TABLES = {
 # The characters that separate words: blank, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\x0c\r"
 BLANKS_PATTERN = r"[\x20\x09-\x0D]+"
+BLANK_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +88,24 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 8 << 20) ->
             size += length
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def word_runs(text: bytes, size: int, part: int = 1 << 20) -> Iterator[bytes]:
+    """Every run of ``size`` words of ``text``, in lower case (A-Z only) and joined by blanks.
+
+    A text with fewer words is one run, one without words has none. The words are
+    read about ``part`` bytes at a time, so a very long text takes little memory.
+    """
+    words: list[bytes] = []
+    start, short = 0, True
+    while start < len(text):
+        blank = BLANK_BYTE.search(text, start + part)
+        end = blank.start() if blank else len(text)
+        words += text[start:end].lower().split()
+        if len(words) >= size:
+            short = False
+            yield from map(b" ".join, zip(*(words[i:] for i in range(size))))
+            words = words[len(words) - size + 1 :]
+        start = end
+    if short and words:
+        yield b" ".join(words)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mixlens.llm.corpus import in_tasks, pieces, stored
+from mixlens.llm.corpus import in_tasks, pieces, stored, word_runs
 from mixlens.operators.graph import components
 
 SHINGLE_WORDS = 3
@@ -28,29 +28,22 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 # Buckets with more fingerprints than this are linked through neighbours, not pairs.
 CROWDED = 64
-
-
-def shingle_hashes(text: bytes, size: int) -> list[int]:
-    """The hash of every run of ``size`` words; of the whole sequence if it is shorter."""
-    words = text.lower().split()
-    if len(words) <= size:
-        runs = [b" ".join(words)] if words else []
-    else:
-        runs = map(b" ".join, zip(*(words[i:] for i in range(size))))
-    return list(map(xxh64_intdigest, runs, repeat(HASH_SEED)))
+# Shingles whose bits are counted at a time; a count takes about 300 bytes for each.
+COUNTED_AT_ONCE = 1 << 15
 
 
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One fingerprint per text from the concatenated ``hashes`` of ``counts`` shingles each."""
-    out = np.zeros(len(counts), np.uint64)
-    full = counts > 0
-    if full.any():
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        starts = np.concatenate(([0], np.cumsum(counts[full])[:-1]))
-        votes = np.add.reduceat(bits, starts, axis=0, dtype=np.uint32)
-        won = 2 * votes > counts[full][:, None]
-        out[full] = np.packbits(won, axis=1, bitorder="little").view(np.uint64).ravel()
-    return out
+    votes = np.zeros((len(counts), 64), np.int64)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    for start in range(0, len(hashes), COUNTED_AT_ONCE):
+        part = hashes[start : start + COUNTED_AT_ONCE]
+        owner = owners[start : start + COUNTED_AT_ONCE]
+        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+        votes[owner[firsts]] += np.add.reduceat(bits, firsts, axis=0, dtype=np.uint32)
+    won = 2 * votes > counts[:, None]
+    return np.packbits(won, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def fingerprints(
@@ -62,11 +55,11 @@ def fingerprints(
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            hashes = [shingle_hashes(t or b"", shingle_words) for t in batch.column("text").to_pylist()]
+        for batch in pieces(batches, "text", 1 << 20):
+            runs = (word_runs(t or b"", shingle_words) for t in batch.column("text").to_pylist())
+            hashes = [np.fromiter(map(xxh64_intdigest, some, repeat(HASH_SEED)), np.uint64) for some in runs]
             counts = np.fromiter(map(len, hashes), np.int64, len(hashes))
-            flat = np.fromiter((h for some in hashes for h in some), np.uint64, int(counts.sum()))
-            bits = majority_bits(flat, counts).view(np.int64)
+            bits = majority_bits(np.concatenate(hashes), counts).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(bits)], ["key", "bits"])
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))

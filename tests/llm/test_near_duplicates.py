@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 from mixlens.llm import simhash
+from mixlens.llm.corpus import word_runs
 from mixlens.operators.graph import components
 from xxhash import xxh64_intdigest
 
@@ -67,3 +70,24 @@ def test_crowded_buckets_lose_no_link(spark):
     prints = spark.createDataFrame(signed, "node long, bits long")
     groups = components(prints.select("node"), simhash.close_links(prints)).collect()
     assert {r.node: r.component for r in groups} == smallest_reachable(numbered)
+
+
+def test_very_long_texts_are_read_in_parts():
+    rng = random.Random(3)
+    text = "".join(f"Word{rng.randrange(5000)}{rng.choice(' \n\t')}" for _ in range(3000)).encode()
+    for size in (1, 3, 5, 4000):
+        assert list(word_runs(text, size, part=100)) == list(word_runs(text, size))
+    assert list(word_runs(b"x" * 500, 3, part=100)) == [b"x" * 500]
+
+
+def test_votes_of_long_texts_take_little_memory():
+    rng = np.random.default_rng(4)
+    counts = np.array([3, 0, 2_000_000, 1])
+    hashes = rng.integers(0, 1 << 64, counts.sum(), np.uint64)
+    tracemalloc.start()
+    found = simhash.majority_bits(hashes, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    for one, own in zip(found.tolist(), np.split(hashes, np.cumsum(counts)[:-1])):
+        assert one == sum(1 << b for b in range(64) if 2 * int((own >> np.uint64(b) & np.uint64(1)).sum()) > len(own))
