@@ -17,6 +17,7 @@ from mixlens.llm import (
     chat,
     decontaminate,
     language_id,
+    minhash,
     quality_model,
     quality_rules,
     simhash,
@@ -95,6 +96,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_corpus(spark, root, "documents"))
 
 
+def shared_shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest document that each document is linked to by shared word shingles, and whether it stays."""
+    return minhash.near_duplicates(read_corpus(spark, root, "documents"))
+
+
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by the table of quality rules."""
     return quality_rules.judge(read_corpus(spark, root, "documents"))
