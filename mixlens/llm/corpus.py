@@ -90,22 +90,28 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 8 << 20) ->
             yield batch.slice(start)
 
 
+def words_in_parts(text: bytes, part: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of ``text``, about ``part`` bytes at a time, so that a very long text takes little memory."""
+    start = 0
+    while start < len(text):
+        blank = BLANK_BYTE.search(text, start + part)
+        end = blank.start() if blank else len(text)
+        yield text[start:end].split()
+        start = end
+
+
 def word_runs(text: bytes, size: int, part: int = 1 << 20) -> Iterator[bytes]:
     """Every run of ``size`` words of ``text``, in lower case (A-Z only) and joined by blanks.
 
-    A text with fewer words is one run, one without words has none. The words are
-    read about ``part`` bytes at a time, so a very long text takes little memory.
+    A text with fewer words is one run, one without words has none.
     """
     words: list[bytes] = []
-    start, short = 0, True
-    while start < len(text):
-        blank = BLANK_BYTE.search(text, start + part)
-        end = blank.start() if blank else len(text)
-        words += text[start:end].lower().split()
+    short = True
+    for more in words_in_parts(text.lower(), part):
+        words += more
         if len(words) >= size:
             short = False
             yield from map(b" ".join, zip(*(words[i:] for i in range(size))))
             words = words[len(words) - size + 1 :]
-        start = end
     if short and words:
         yield b" ".join(words)

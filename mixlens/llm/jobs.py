@@ -20,6 +20,7 @@ from mixlens.llm import (
     minhash,
     quality_model,
     quality_rules,
+    ranked_search,
     simhash,
     suffix_dedup,
     url_filter,
@@ -119,6 +120,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.find_contamination(*(read_corpus(spark, root, t) for t in ("documents", "benchmark")))
 
 
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranked_search.search(*(read_corpus(spark, root, t) for t in ("documents", "benchmark")))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Remove passages of 200 bytes or more that repeat anywhere in the documents; sizes and digests."""
     kept = suffix_dedup.remove_repeats(read_corpus(spark, root, "documents").select("doc_id", "text"))
