@@ -9,9 +9,10 @@ inverted index from coordinate and value to documents:
 * **Prefix**: documents that agree 27 times also agree at one of their 22 rarest
   values. Only these are posted, and a value that no other document has needs no
   posting at all, which leaves out nearly every document without a near copy.
-* **Skip**: the documents under one value are first compared with one of them
-  only. Those found alike form groups, and from then on a pair within a group is
-  skipped. What is left are the pairs between groups.
+* **Skip**: the documents under one value are first compared with one in their
+  middle only. Those found alike form groups, and from then on a pair within a
+  group is skipped, as is one that differs too much by what each has changed
+  against the middle. What is left are a few pairs between groups.
 * **Threshold**: pairs that agree 27 times are compared on their whole sets.
 
 Thousands of copies of one text with small changes thus cost a few rows each,
@@ -125,29 +126,54 @@ def _without(sets: DataFrame, members: str) -> DataFrame:
 
 
 def _postings(near: DataFrame) -> DataFrame:
-    """``mark, digest, n, common`` for the rarest values of each set, if another set has them too."""
+    """``mark, digest, n, alone`` for the rarest values of each set, if another set has them too."""
     marks = near.select("digest", F.explode("marks").alias("mark"))
     held = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("holders"))
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("holders", "mark"))), 1, PREFIX)
     prefix = marks.join(held, "mark").groupBy("digest").agg(rarest.alias("rarest"))
     posted = prefix.select("digest", F.inline("rarest")).where("holders > 1").select("digest", "mark")
-    return posted.join(near.select("digest", "n", "common"), "digest")
+    return posted.join(near.select("digest", "n", "alone"), "digest")
 
 
-def _alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    """Whether sets of these sizes are alike enough if they share ``shared`` members."""
-    return 100 * shared >= percent * (n_a + n_b - shared)
+def _compared(pairs: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (columns ``u, v``) with ``linked`` and ``apart``, the shingles that only one of both has.
 
+    Linked pairs agree at enough coordinates and are alike as whole sets.
+    """
+    side = lambda own: near.select(
+        F.col("digest").alias(own), *[F.col(c).alias(f"{c}_{own}") for c in ("n", "marks", "shingles")]
+    )
+    both = pairs.join(side("u"), "u").join(side("v"), "v").select(
+        "u",
+        "v",
+        (F.col("n_u") + F.col("n_v")).alias("total"),
+        F.size(F.array_intersect("marks_u", "marks_v")).alias("matches"),
+        F.size(F.array_intersect("shingles_u", "shingles_v")).alias("shared"),
+    )
+    apart = F.col("total") - 2 * F.col("shared")
+    return both.select(
+        "u", "v", apart.alias("apart"), ((F.col("matches") >= MATCHES) & _close(apart, F.col("total"), percent)).alias("linked")
+    )
+
+
+def _close(apart: Column, total: Column, percent: int) -> Column:
+    """Whether sets of ``total`` members together are alike enough with ``apart`` of these in only one."""
+    return (100 + percent) * apart <= (100 - percent) * total
 
-def _confirmed(pairs: DataFrame, near: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (columns ``u, v``) that agree at enough coordinates and are alike as whole sets."""
-    side = lambda own, end: near.select(
-        F.col("digest").alias(own), *[F.col(c).alias(c + end) for c in ("n", "marks", "shingles")]
+
+def _open_postings(placed: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``placed`` that may have a link to another group under the same value.
+
+    Two sets differ at least by what sets them ``apart`` from the middle, less what
+    of this both may have in common, which leaves out all that is theirs ``alone``.
+    """
+    reach = placed.groupBy("mark").agg(
+        F.max(F.col("apart") - 2 * F.col("alone")).alias("most"), F.max("n").alias("largest")
     )
-    matches = F.size(F.array_intersect("marks_u", "marks_v"))
-    shared = F.size(F.array_intersect("shingles_u", "shingles_v"))
-    both = pairs.join(side("u", "_u"), "u").join(side("v", "_v"), "v").where(matches >= MATCHES)
-    return both.where(_alike(shared, F.col("n_u"), F.col("n_v"), percent)).select("u", "v")
+    within = _close(F.col("apart") - F.col("most"), F.col("n") + F.col("largest"), percent)
+    placed = stored(placed.join(reach, "mark").where(within).drop("most", "largest"), "minhash-reach")
+    mixed = placed.groupBy("mark").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return placed.join(mixed.select("mark"), "mark", "left_semi")
 
 
 def near_duplicates(
@@ -181,24 +207,30 @@ def near_duplicates(
     wanted = hopeful.select(F.col("key").alias("wanted")).distinct()
     whole = _whole_sets(texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi"), shingle_words)
     hopeful = stored(hopeful.drop("key").join(whole.dropDuplicates(["digest"]), "digest"), "minhash-shingles")
-    near = _without(hopeful, "shingles").withColumn("common", F.col("n") - F.col("alone"))
-    near = stored(near.where(100 * F.col("common") >= percent * F.col("n")), "minhash-near")
+    near = _without(hopeful, "shingles")
+    near = stored(near.where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n")), "minhash-near")
 
     # One set under each value is compared with all others there: the one with the fewest shingles of its own.
     posted = stored(_postings(near), "minhash-postings")
-    middle = posted.groupBy("mark").agg(F.min(F.struct(F.col("n") - F.col("common"), "digest")).alias("middle"))
-    first = posted.join(middle.select("mark", F.col("middle.digest").alias("v")), "mark").select(F.col("digest").alias("u"), "v")
-    found = components(near.select(F.col("digest").alias("node")), _confirmed(first.where("u <> v").distinct(), near, percent))
-    grouped = stored(found, "minhash-groups")
+    middle = posted.groupBy("mark").agg(F.min(F.struct("alone", "digest")).alias("middle"))
+    posted = posted.join(middle.select("mark", F.col("middle.digest").alias("middle")), "mark")
+    pairs = posted.where("digest <> middle").select(F.col("digest").alias("u"), F.col("middle").alias("v")).distinct()
+    first = stored(_compared(pairs, near, percent), "minhash-first")
+    grouped = stored(components(near.select(F.col("digest").alias("node")), first.where("linked")), "minhash-groups")
 
     # Pairs within a group are skipped from here on.
-    placed = posted.join(grouped, posted["digest"] == grouped["node"]).drop("node")
-    mixed = placed.groupBy("mark").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    placed = stored(placed.join(mixed.select("mark"), "mark", "left_semi"), "minhash-mixed")
-    left, right = (placed.select("mark", *[F.col(c).alias(c + end) for c in ("digest", "n", "common", "component")]) for end in ("_u", "_v"))
-    possible = _alike(F.least("common_u", "common_v"), F.col("n_u"), F.col("n_v"), percent)
-    across = left.join(right, "mark").where((F.col("component_u") < F.col("component_v")) & possible)
-    rest = _confirmed(across.select(F.col("digest_u").alias("u"), F.col("digest_v").alias("v")).distinct(), near, percent)
+    placed = (
+        posted.join(grouped.withColumnRenamed("node", "digest"), "digest")
+        .join(first.select(F.col("u").alias("digest"), F.col("v").alias("middle"), "apart"), ["digest", "middle"], "left")
+        .withColumn("apart", F.coalesce("apart", F.lit(0)))
+    )
+    placed = stored(_open_postings(placed, percent), "minhash-open")
+    side = lambda own: placed.select("mark", *[F.col(c).alias(f"{c}_{own}") for c in ("digest", "n", "alone", "apart", "component")])
+    alike = F.least(F.col("apart_u") - F.col("alone_u"), F.col("apart_v") - F.col("alone_v"))
+    possible = _close(F.col("apart_u") + F.col("apart_v") - 2 * alike, F.col("n_u") + F.col("n_v"), percent)
+    across = side("u").join(side("v"), "mark").where((F.col("component_u") < F.col("component_v")) & possible)
+    across = across.select(F.col("digest_u").alias("u"), F.col("digest_v").alias("v")).distinct()
+    rest = _compared(across, near, percent).where("linked")
     label = lambda end: grouped.select(F.col("node").alias(end), F.col("component").alias("group_" + end))
     bridges = rest.join(label("u"), "u").join(label("v"), "v").select(F.col("group_u").alias("u"), F.col("group_v").alias("v"))
     joined = components(grouped.select(F.col("component").alias("node")).distinct(), bridges)
