@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ def split_on_line_feeds(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def fold_name(name: Column) -> Column:
-    """Unicode NFC, then surrounding white space removed, then Unicode lower case.
+def _renamed(name: Column, change: Callable[[str], str]) -> Column:
+    """``name`` after ``change`` and in Unicode NFC.
 
     Spark has no Unicode normalization built in, so this is an Arrow-batched
     Python helper; callers apply it to distinct names only. The function is
@@ -37,10 +39,20 @@ def fold_name(name: Column) -> Column:
     """
 
     @F.pandas_udf(StringType())
-    def fold(names: pd.Series) -> pd.Series:
+    def renamed(names: pd.Series) -> pd.Series:
         from unicodedata import normalize
 
-        out = [None if v is None else normalize("NFC", v).strip().lower() for v in names]
+        out = [None if v is None else change(normalize("NFC", v)) for v in names]
         return pd.Series(out, index=names.index, dtype=object)
 
-    return fold(name)
+    return renamed(name)
+
+
+def fold_name(name: Column) -> Column:
+    """Unicode NFC, then surrounding white space removed, then Unicode lower case."""
+    return _renamed(name, lambda v: v.strip().lower())
+
+
+def composed(name: Column) -> Column:
+    """``name`` in Unicode NFC, otherwise unchanged."""
+    return _renamed(name, lambda v: v)

@@ -74,6 +74,8 @@ CASES = {
     "source_label_coverage": files.source_label_coverage,
     "namesake_artists": artists.namesake_artists,
     "artist_id_names": artists.artist_id_names,
+    "artist_cooccurrence_lift": artists.artist_cooccurrence_lift,
+    "restore_damaged_names": artists.restore_damaged_names,
     "artist_name_variants": artists.artist_name_variants,
     "scan_track_catalog": catalog.scan_track_catalog,
     "overlap_from_artist_files": files.overlap_from_artist_files,
