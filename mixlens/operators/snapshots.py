@@ -17,7 +17,7 @@ playlist with a tenth of all rows is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.functions.playlist import primary_artist, reject_reason
@@ -38,28 +38,29 @@ def playlist_heads(docs: DataFrame, with_name: bool = True) -> DataFrame:
     )
 
 
-def page_rows(docs: DataFrame) -> DataFrame:
+def page_rows(docs: DataFrame, items: Column | str = "tracks.items") -> DataFrame:
     """Documents as page rows: ``playlist_id, snapshot_id, offset, fetched_at, items``."""
     return docs.select(
         F.col("id").alias("playlist_id"),
         "snapshot_id",
         F.coalesce(F.col("tracks.offset"), F.lit(0)).alias("offset"),
         "fetched_at",
-        F.col("tracks.items").alias("items"),
+        (F.col(items) if isinstance(items, str) else items).alias("items"),
     )
 
 
-def pages_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def pages_of(docs: DataFrame, chosen: DataFrame, items: Column | str = "tracks.items") -> DataFrame:
     """The distinct pages of the ``(playlist_id, snapshot_id)`` pairs in ``chosen``.
 
     One row per page offset: repeats of a page collapse to the latest fetched
-    copy (ties broken by content hash, so the choice is deterministic).
+    copy (ties broken by content hash, so the choice is deterministic). ``items``
+    is what the pages keep of their items.
     """
     # Repartition on the page key: after a sort-merge semi-join the rows are
     # hashed by snapshot only, and the windows below would accept that and put
     # a large snapshot in one task. Under a broadcast semi-join this is the
     # exchange the window adds anyway.
-    rows = page_rows(docs).join(
+    rows = page_rows(docs, items).join(
         chosen.select("playlist_id", "snapshot_id"), ["playlist_id", "snapshot_id"], "left_semi"
     ).repartition("playlist_id", "snapshot_id", "offset")
     w = Window.partitionBy("playlist_id", "snapshot_id", "offset").orderBy(
@@ -136,3 +137,17 @@ def current_items(docs: DataFrame, by_position: bool = False) -> DataFrame:
 def usable_entries(docs: DataFrame, by_position: bool = False) -> DataFrame:
     """Items of current snapshots that can be counted (no reject reason)."""
     return current_items(docs, by_position).where(F.col("reason").isNull())
+
+
+def current_artists(docs: DataFrame) -> DataFrame:
+    """``playlist_id, artist``: the artist of every usable entry of the current snapshots.
+
+    The same rows as ``usable_entries``, but pages are cut to their artists' names
+    before they are shuffled.
+    """
+    name = lambda item: F.when(
+        reject_reason(item["track"]).isNull(), primary_artist(item["track"]["artists"])["name"]
+    )
+    names = F.filter(F.transform("tracks.items", name), lambda n: n.isNotNull())
+    pages = pages_of(docs, playlist_heads(docs, with_name=False), names)
+    return pages.select("playlist_id", F.explode("items").alias("artist"))

@@ -31,6 +31,13 @@ PAGE = _fields(("offset", L), ("items", ArrayType(ITEM)))
 PLAYLIST_DOCS = _fields(
     ("id", S), ("snapshot_id", S), ("name", S), ("fetched_at", T), ("tracks", PAGE)
 )
+# The part of a document that tells which artists a playlist holds.
+PLAYLIST_ARTISTS = _fields(
+    ("id", S),
+    ("snapshot_id", S),
+    ("fetched_at", T),
+    ("tracks", _fields(("offset", L), ("items", ArrayType(_fields(("track", _fields(("type", S), ("artists", ArrayType(_fields(("name", S))))))))))),
+)
 ARTIST_LINES = _fields(("path", S), ("line_no", L), ("line", S))
 SOURCE_LABELS = _fields(("source_name", S), ("playlist_id", S))
 TRACK_CATALOG = _fields(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixlens.schemas import PLAYLIST_DOCS
-from mixlens.sources.tables import read_parquet
+from mixlens.schemas import PLAYLIST_ARTISTS, PLAYLIST_DOCS
+from mixlens.sources.tables import read_parquet, read_table, table_path
 
 
 def read_playlist_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -25,3 +25,9 @@ def read_playlist_docs(spark: SparkSession, path: str, fmt: str = "parquet") ->
             .json(path)
         )
     raise ValueError(f"unknown document format {fmt!r}")
+
+
+def read_playlist_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist documents under ``root`` without track ids, track names, artist ids and playlist names."""
+    read_table(spark, root, "playlist_docs")  # checks the stored columns
+    return spark.read.schema(PLAYLIST_ARTISTS).parquet(table_path(root, "playlist_docs"))

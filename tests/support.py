@@ -67,6 +67,7 @@ def assert_same_rows(df, expected: list[tuple]) -> None:
     got = normalized(df.collect())
     want = normalized(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
+    found, wanted = set(got), set(want)
+    missing = [r for r in want if r not in found][:5]
+    extra = [r for r in got if r not in wanted][:5]
     assert got == want, f"missing {missing}, unexpected {extra}"

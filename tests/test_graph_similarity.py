@@ -96,6 +96,16 @@ def test_similar_pairs_on_near_copies(spark):
         assert abs(j - want[key]) <= 1e-9 * want[key]
 
 
+def test_equal_sets_are_compared_once(spark):
+    """Copies of a set add pairs to the result, not candidates to every band."""
+    sets = {f"c{i:03d}": [f"a{j}" for j in range(20)] for i in range(200)}
+    sets |= {f"d{i}": [f"a{j}" for j in range(19)] for i in range(3)} | {"e": [f"b{j}" for j in range(9)]}
+    df = spark.createDataFrame([(k, m) for k, own in sets.items() for m in own], "k string, m string")
+    got = {(r.a, r.b): r.jaccard for r in similar_pairs(df, "k", "m").collect()}
+    want = _exact_pairs({k: set(own) for k, own in sets.items()}, 0.8)
+    assert got == want
+
+
 def test_similar_playlists_recall_and_precision(spark):
     for tables in ("sf0.001", "odd"):
         root = data_dir(tables)

@@ -42,13 +42,24 @@ def test_top_tracks_use_a_group_limit(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_overlap_scans_documents_with_pruned_columns(spark):
-    plan = _plan(overlap.common_artists(spark, data_dir("sf0.001")))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "playlist_docs" in line]
+@pytest.mark.parametrize("job", [overlap.common_artists, overlap.join_counts, overlap.intersect_artists, overlap.group_pair_overlap])
+def test_overlap_reads_only_named_playlists_and_their_artists(spark, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "snapshot_id" in line]
     assert scans
     # The snapshot heads read only the three columns they order by.
     assert any("ReadSchema: struct<id:string,snapshot_id:string,fetched_at:timestamp>" in s for s in scans)
-    assert all("name:string,fetched_at" not in s for s in scans)
+    items = "items:array<struct<track:struct<type:string,artists:array<struct<name:string>>>>>"
+    assert all("tracks" not in s or items in s for s in scans)
+    # What is shuffled of a page is a list of names, and only playlists of some group get there.
+    window = plan[plan.index("Window [row_number()") :]
+    below = window[: window.index("FileScan")]
+    assert below.index("Exchange hashpartitioning(playlist_id") < below.index("transform(")
+    assert below.count("LeftSemi") == 2
 
 
 def test_page_window_is_keyed_by_page_without_a_broadcast(spark):
