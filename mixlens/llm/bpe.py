@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.corpus import in_tasks, pieces
+from mixlens.llm.corpus import in_tasks, pieces, stored
 from mixlens.llm.lexicon import Lexicon, compile_lexicon
 
 # Frequent words kept in the lexicon, and chunks a worker remembers before it starts anew.
@@ -36,8 +36,27 @@ COUNTED = 400_000
 
 # White space as Unicode defines it; the separators 1C to 1F do not count.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
-WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-WORD_OR_END = regex.compile(rf"{WORD.pattern}|\n")
+# Letters and digits newer than Unicode 16, which count as signs.
+NEW_LETTERS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 "
+    "187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 "
+    "1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+NEW_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+NEW = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in f"{NEW_LETTERS} {NEW_DIGITS}".split())
+# Capitals added after Unicode 15.1 with their small letters; Python may not know them yet.
+NEW_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
+HAS_NEW_CAPITAL = re.compile(f"[{''.join(map(chr, NEW_CAPITALS))}]")
+WORD = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{NEW}]]+|[\p{{N}}--[{NEW}]]|[[^{SPACE}\p{{L}}\p{{N}}]||[{NEW}]]+", regex.V1
+)
+WORD_OR_END = regex.compile(rf"{WORD.pattern}|\n", regex.V1)
 CHUNK = regex.compile(rf"[^{SPACE}]+")
 SEPARATOR = re.compile("[\x1c-\x1f]")
 
@@ -87,6 +106,8 @@ class WordBpe:
         if not text.isascii():
             # Each letter is lowered by itself: a final sigma is a sigma like any other.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            if HAS_NEW_CAPITAL.search(text):
+                text = text.translate(NEW_CAPITALS)
         text = text.lower()
         # str.split() takes the separators 1C to 1F for white space as well.
         return CHUNK.findall(text) if SEPARATOR.search(text) else text.split()
@@ -160,14 +181,14 @@ class WordBpe:
 
 
 def by_shape(chunks: Iterable[str]) -> tuple[list[str], list[str], list[str]]:
-    """Chunks of letters only, those with one other character at the end, and the rest.
+    """Chunks of letters only, those with one other ASCII character at the end, and the rest.
 
     The first are a word as they are and the second a word and a sign or digit,
     so only the rest needs the word pattern.
     """
     plain, ended, mixed = [], [], []
     for chunk in chunks:
-        (plain if chunk.isalpha() else ended if chunk[:-1].isalpha() else mixed).append(chunk)
+        (plain if chunk.isalpha() else ended if chunk[-1].isascii() and chunk[:-1].isalpha() else mixed).append(chunk)
     return plain, ended, mixed
 
 
@@ -255,7 +276,14 @@ def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
 
 def frequent_lexicon(docs: DataFrame, tokenizer: str, text: str = "text", size: int = LEXICON_WORDS) -> bytes:
     """The compiled lexicon of the ``size`` most frequent words of ``docs``."""
-    ranked = count_words(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(size)
+    counts = stored(count_words(docs, tokenizer, text), "word-counts")
+    # Words as frequent as the last one wanted are few, so only about ``size`` words are sorted.
+    taken, least = 0, 0
+    for n, words in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        taken, least = taken + words, n
+        if taken >= size:
+            break
+    ranked = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size)
     bpe = WordBpe(tokenizer)
     words = [r.word.encode() for r in ranked.select("word").collect()]
     return compile_lexicon({w: array("I", ids) for w, ids in zip(words, bpe.merge(words))})

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 
+import numpy as np
 from mixlens.llm import bpe
 from mixlens.llm.lexicon import Lexicon, compile_lexicon
 from tokenizers import Tokenizer
@@ -48,3 +49,18 @@ def test_lexicon_finds_its_words_and_no_others():
     for word, ids in zip(sorted(words), found):
         assert ids == (struct.pack(f"<{len(listed[word])}I", *listed[word]) if word in listed else None)
     assert Lexicon(compile_lexicon({})).find([b"a"]) == [None]
+
+
+def test_every_character_is_encoded_as_the_library_does():
+    """Inside a word and alone, characters of the newest Unicode versions and unassigned ones included."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), bpe.WordBpe(bpe.read_tokenizer(path))
+    library.no_truncation()
+    library.no_padding()
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(points), 20_000):
+        text = "\n".join(f"a{chr(c)}b {chr(c)}" for c in points[start : start + 20_000])
+        plain, ended, mixed = bpe.by_shape(own.chunks(text))
+        split = dict(zip(mixed, own.words(mixed))) | {c: [c] for c in plain} | {c: [c[:-1], c[-1]] for c in ended}
+        words = [w.encode() for chunk in own.chunks(text) for w in split[chunk]]
+        assert np.frombuffer(b"".join(own.merge(words)), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
