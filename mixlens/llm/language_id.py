@@ -1,15 +1,17 @@
 """Language identification by prediction by partial matching.
 
-Each language has a tree of byte contexts up to two bytes deep. A byte that its
-context has not seen costs an escape and is predicted by the next shorter
-context, down to a uniform guess. The trees are frozen after training, so the
-exact code length of every byte after every context is worked out once, and a
-text costs one table lookup per byte and language. The language that encodes the
-text in the fewest bits wins.
+Each language has a tree of byte contexts, up to four bytes deep and deep only where
+its texts are frequent. A byte that a context does not predict costs an escape and
+is predicted by the next shorter context, down to a uniform guess. The trees are
+frozen after training, so what a byte costs depends on two places in them alone:
+the longest known context, whose escapes may all have to be paid, and the longest
+known string that ends in the byte. A text is thus walked once for all languages
+together. The language that encodes it in the fewest bits wins.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,96 +21,152 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.llm.corpus import in_tasks, pieces
+from mixlens.llm.corpus import in_tasks, pieces, stored
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
-# Bytes fall into 64 classes and a context holds two of them.
-CLASSES = 64
-CONTEXTS = CLASSES * CLASSES
+# Bytes of the longest context, and of a byte together with that context.
+CONTEXT = 4
+DEPTH = CONTEXT + 1
+# A string is kept if at least one byte in so many ends it: at most so many strings of each length and language.
+KEPT_STRINGS = 20_000
+# A text begins as if after blanks.
+BEFORE = b" " * CONTEXT
+BLOCK = 1 << 20
 
+# A string is written as one number: a leading 1, then its bytes. The empty string is 1.
+EMPTY = 1
 
-def _byte_classes() -> np.ndarray:
-    """Letters without case, white space, digits and other signs; bytes over 7F by their low bits."""
-    out = np.full(256, 28, np.uint32)
-    out[0x80:] = 32 + (np.arange(0x80, 0x100) & 31)
-    out[[*b" \t\n\x0b\x0c\r"]] = 0
-    out[[*b"0123456789"]] = 27
-    for i in range(26):
-        out[[ord("a") + i, ord("A") + i]] = 1 + i
-    return out
 
+def _context(string: int) -> int:
+    """``string`` without its last byte."""
+    return string >> 8
 
-BYTE_CLASSES = _byte_classes()
 
+def _shorter(string: int) -> int:
+    """``string`` without its first byte."""
+    top = 1 << (string.bit_length() - 9)
+    return string & (top - 1) | top
 
-def _grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with its two predecessors as one number, for all texts, and where each text starts.
 
-    A text is preceded by two blanks, which its first bytes have as context.
+def _blocks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All bytes of ``texts``, a block at a time, and what each belongs to.
+
+    A block starts with the ``CONTEXT`` bytes before it. Text ``i`` has the number
+    ``2 * i + 1``; even numbers are the blanks between texts.
     """
     kept = [t or b"" for t in texts]
-    classes = BYTE_CLASSES[np.frombuffer(b"  " + b"  ".join(kept), np.uint8)]
-    grams = classes[2:] + CLASSES * classes[1:-1] + CONTEXTS * classes[:-2]
-    starts = np.cumsum([0] + [len(t) + 2 for t in kept])[:-1]
-    return grams, starts
+    data = np.frombuffer(BEFORE + BEFORE.join(kept), np.uint8)
+    sizes = np.full(2 * len(kept), CONTEXT)
+    sizes[1::2] = [len(t) for t in kept]
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    for start in range(CONTEXT, len(data), BLOCK):
+        yield data[start - CONTEXT : start + BLOCK], owners[start : start + BLOCK]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages in order, and the bits each needs for a byte class after a context."""
-
-    languages: list[str]
-    bits: np.ndarray
+    """Learned languages in order, and one tree of the strings that any of them keeps.
 
+    Node 0 stands for strings not in the tree and node 1 for the empty one.
+    ``child`` leads from a node and a byte's ``place`` to the node one byte longer.
+    For each language and node, ``escapes`` are the bits to escape from it and all
+    shorter contexts, and ``last`` the bits of its last byte less the escapes from
+    its context on, so that the sum of both is what a byte costs.
+    """
 
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for every class after every context, from counts of ``[before, last, class]``."""
-    shorter = np.full(CLASSES, 1.0 / CLASSES)
-    for seen in (counts.sum((0, 1)), counts.sum(0), counts):
-        kinds = (seen > 0).sum(-1, keepdims=True)
-        total = np.maximum(seen.sum(-1, keepdims=True) + kinds, 1)
-        escape = np.where(kinds > 0, kinds / total, 1.0)
-        shorter = np.where(seen > 0, seen / total, escape * shorter)
-    return -np.log2(shorter).astype(np.float32).ravel()
+    languages: list[str]
+    place: np.ndarray
+    child: np.ndarray
+    escapes: np.ndarray
+    last: np.ndarray
+
+    def code_lengths(self, texts: list[bytes | None]) -> np.ndarray:
+        """The bits that each language (row) needs for each text (column)."""
+        bits = np.zeros((len(self.languages), 2 * len(texts)))
+        for data, owners in _blocks(texts):
+            places = self.place[data]
+            node = self.child[1, places]
+            longest = np.maximum(node, 1)
+            for length in range(2, DEPTH + 1):
+                context = longest
+                node = self.child[np.concatenate(([0], node[:-1])), places]
+                longest = np.where(node, node, longest)
+            # ``context`` holds the longest strings that are short enough for a context.
+            context, longest = context[CONTEXT - 1 : -1], longest[CONTEXT:]
+            for own, escapes, last in zip(bits, self.escapes, self.last):
+                own += np.bincount(owners, escapes[context] + last[longest], len(own))
+        return bits[:, 1::2]
+
+
+def _build(counts: dict[str, dict[int, int]]) -> LanguageModel:
+    """The model of how often each language has each of its kept strings."""
+    languages = sorted(counts)
+    strings = {EMPTY}.union(*counts.values())
+    for _ in range(CONTEXT):
+        strings |= {_context(s) for s in strings if s != EMPTY}
+    ordered = sorted(strings)
+    number = {s: i for i, s in enumerate(ordered, 1)}
+
+    used = sorted({s & 255 for s in ordered if s != EMPTY})
+    place = np.zeros(256, np.intp)
+    place[used] = np.arange(1, len(used) + 1)
+    # The longest strings come last and have no children.
+    inner = sum(s < 1 << 8 * DEPTH for s in ordered)
+    child = np.zeros((inner + 1, len(used) + 1), np.int32)
+    for s in ordered[1:]:
+        child[number[_context(s)], place[s & 255]] = number[s]
+
+    escapes, last = np.zeros((2, len(languages), len(ordered) + 1))
+    for own, escape, ends in zip((counts[one] for one in languages), escapes, last):
+        followed, kinds = defaultdict(int), defaultdict(int)
+        for s, n in own.items():
+            followed[_context(s)] += n
+            kinds[_context(s)] += 1
+        # Followers too rare to be kept are left to the escape.
+        total = {c: max(own.get(c, 0), n) + kinds[c] for c, n in followed.items()}
+        for s in ordered:
+            i, shorter = number[s], 0 if s == EMPTY else number[_shorter(s)]
+            escape[i] = escape[shorter] + (np.log2(total[s] / (total[s] - followed[s])) if s in total else 0)
+            if s in own:
+                ends[i] = np.log2(total[_context(s)] / own[s]) - escape[number[_context(s)]]
+            else:
+                ends[i] = ends[shorter] if shorter else 8.0
+    return LanguageModel(languages, place, child, escapes, last)
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn every language of ``docs`` from all rows that have a text and a language.
 
-    The driver receives at most 262,144 context counts a language, however many
-    rows there are.
+    The driver receives only strings that end at one in ``KEPT_STRINGS`` bytes of
+    their language or more, however many rows there are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
         for batch in pieces(batches, "text"):
             langs = np.array(batch.column("lang").to_pylist(), object)
             texts = np.array(batch.column("text").to_pylist(), object)
             for one in set(langs):
-                own = texts[langs == one].tolist()
-                grams, starts = _grams(own)
-                inside = np.ones(len(grams), bool)
-                for skipped in (1, 2):  # the blanks before the next text
-                    inside[starts[1:] - skipped] = False
-                found = np.bincount(grams[inside], minlength=CLASSES * CONTEXTS)
-                counts[one] = counts.get(one, 0) + found
-        for one, found in counts.items():
-            seen = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([one] * len(seen), pa.string()), pa.array(seen), pa.array(found[seen])], ["lang", "gram", "n"]
-            )
+                for data, owners in _blocks(texts[langs == one].tolist()):
+                    strings = np.zeros(len(owners), np.int64)
+                    for i in range(DEPTH):
+                        strings = strings << 8 | data[i : i + len(owners)]
+                    seen, n = np.unique(strings[owners % 2 == 1], return_counts=True)
+                    names = pa.array([one] * len(seen), pa.string())
+                    yield pa.RecordBatch.from_arrays([names, pa.array(seen), pa.array(n)], ["lang", "string", "n"])
 
     known = docs.select(F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text")).dropna()
-    parts = in_tasks(known, count, "lang string, gram bigint, n bigint")
-    rows = parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(rows["lang"].unique())
-    bits = np.zeros((len(languages), CLASSES * CONTEXTS), np.float32)
-    for i, one in enumerate(languages):
-        own = rows[rows["lang"] == one]
-        counts = np.bincount(own["gram"], own["n"], CLASSES * CONTEXTS)
-        bits[i] = _code_lengths(counts.reshape(CLASSES, CLASSES, CLASSES))
-    return LanguageModel(languages, bits)
+    parts = in_tasks(known, count, "lang string, string bigint, n bigint")
+    longest = stored(parts.groupBy("lang", "string").agg(F.sum("n").alias("n")), "language-strings")
+    # The last bytes of each string are the shorter strings that end in the same place.
+    ends = F.array(*[F.col("string").bitwiseAND(F.lit((1 << 8 * k) - 1)) + F.lit(1 << 8 * k) for k in range(1, DEPTH + 1)])
+    strings = longest.select("lang", F.explode(ends).alias("string"), "n").groupBy("lang", "string").agg(F.sum("n").alias("n"))
+    sizes = longest.groupBy("lang").agg(F.sum("n").alias("size"))
+    kept = strings.join(F.broadcast(sizes), "lang").where(F.col("n") * KEPT_STRINGS >= F.col("size"))
+    counts: dict[str, dict[int, int]] = defaultdict(dict)
+    for row in kept.select("lang", "string", "n").toPandas().itertuples(index=False):
+        counts[row.lang][row.string] = row.n
+    return _build(counts)
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,13 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
             texts = batch.column("text").to_pylist()
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if known.languages and texts:
-                grams, starts = _grams(texts)
-                ends = starts + [len(t or b"") for t in texts]
-                # Every other sum is that of the blanks between two texts.
-                edges = np.stack([starts, ends], 1).ravel()
-                cost = np.stack(
-                    [np.add.reduceat(np.append(bits[grams], [0, 0]), edges, dtype=np.float64)[::2] for bits in known.bits]
-                )
+                cost = known.code_lengths(texts)
                 best = cost.argmin(0)
                 share = 1 / np.exp2(np.maximum(cost.min(0) - cost, -1000)).sum(0)
                 for i, t in enumerate(texts):

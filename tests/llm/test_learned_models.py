@@ -1,6 +1,8 @@
 """Languages and quality are predicted right on texts the models have not seen."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from mixlens.llm import language_id, quality_model
@@ -26,12 +28,42 @@ def test_languages_of_unseen_texts(spark):
     assert {r.doc_id for r in rows if r.lang_pred == language_id.UNDETERMINED} == {1000, 1001, 1002}
 
 
-def test_code_lengths_are_those_of_a_probability_distribution():
-    counts = np.random.default_rng(0).poisson(0.02, (language_id.CLASSES,) * 3)
-    bits = language_id._code_lengths(counts).reshape(counts.shape)
-    # An escape also sets aside some probability for classes already seen, so sums stay at 1 or below.
-    sums = np.exp2(-bits.astype(float)).sum(-1)
-    assert (sums <= 1.0001).all() and (sums > 0.5).all()
+def slow_code_length(kept, text):
+    """Bits for ``text`` by going from context to context for every byte; ``kept`` counts a language's strings."""
+    bits, padded = 0.0, b"    " + text
+    for i in range(4, len(padded)):
+        for size in (4, 3, 2, 1, 0):
+            context = padded[i - size : i]
+            after = [n for s, n in kept.items() if len(s) == size + 1 and s[:-1] == context]
+            if after:
+                total = max(kept.get(context, 0), sum(after)) + len(after)
+                seen = kept.get(padded[i - size : i + 1])
+                bits -= math.log2((seen or total - sum(after)) / total)
+                if seen:
+                    break
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_those_of_a_slow_coder(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "KEPT_STRINGS", 150)
+    monkeypatch.setattr(language_id, "BLOCK", 37)
+    learned = [(1, "the cat sat on the mat " * 3, "en", 1), (2, "der Hut und die Hüte", "de", 1), (3, "a the", "en", 1), (3, "", "de", 1)]
+    learned += [(4, "".join(map(chr, range(40, 400))), "en", 1)]
+    model = language_id.fit(spark.createDataFrame(learned, SCHEMA))
+    texts = [b"the hat", None, b"", b"die Katze sat \xff\x00", "Hüte ".encode() * 30, b"t", b"t"]
+    got = model.code_lengths(texts)
+    for lang, own in zip(model.languages, got):
+        counts, size = Counter(), 0
+        for _, text, its, _ in learned:
+            if its == lang:
+                padded = b"    " + text.encode()
+                size += len(padded) - 4
+                counts.update(padded[i - k : i + 1] for i in range(4, len(padded)) for k in range(5))
+        kept = {s: n for s, n in counts.items() if n * 150 >= size}
+        assert lang == "de" or len(kept) < len(counts)
+        assert np.allclose(own, [slow_code_length(kept, t or b"") for t in texts])
 
 
 def test_pairs_are_summed_as_if_one_by_one():
