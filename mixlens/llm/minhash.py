@@ -225,11 +225,16 @@ def near_duplicates(
         .withColumn("apart", F.coalesce("apart", F.lit(0)))
     )
     placed = stored(_open_postings(placed, percent), "minhash-open")
-    side = lambda own: placed.select("mark", *[F.col(c).alias(f"{c}_{own}") for c in ("digest", "n", "alone", "apart", "component")])
+    placed = placed.join(placed.groupBy("digest").agg(F.collect_list("mark").alias("open")), "digest")
+    side = lambda own: placed.select(
+        "mark", *[F.col(c).alias(f"{c}_{own}") for c in ("digest", "n", "alone", "apart", "component", "open")]
+    )
     alike = F.least(F.col("apart_u") - F.col("alone_u"), F.col("apart_v") - F.col("alone_v"))
     possible = _close(F.col("apart_u") + F.col("apart_v") - 2 * alike, F.col("n_u") + F.col("n_v"), percent)
-    across = side("u").join(side("v"), "mark").where((F.col("component_u") < F.col("component_v")) & possible)
-    across = across.select(F.col("digest_u").alias("u"), F.col("digest_v").alias("v")).distinct()
+    # A pair may share many values; it is made under the least of them only.
+    once = F.col("mark") == F.array_min(F.array_intersect("open_u", "open_v"))
+    across = side("u").join(side("v"), "mark").where((F.col("component_u") < F.col("component_v")) & possible & once)
+    across = across.select(F.col("digest_u").alias("u"), F.col("digest_v").alias("v"))
     rest = _compared(across, near, percent).where("linked")
     label = lambda end: grouped.select(F.col("node").alias(end), F.col("component").alias("group_" + end))
     bridges = rest.join(label("u"), "u").join(label("v"), "v").select(F.col("group_u").alias("u"), F.col("group_v").alias("v"))
