@@ -1,38 +1 @@
 """Column expressions: built-in Spark functions composed, evaluated in the JVM."""
-
-from mixlens.functions.links import SHARE_LINK, link_id, link_kind
-from mixlens.functions.playlist import (
-    NO_ARTIST,
-    NOT_A_TRACK,
-    NULL_TRACK,
-    REPORT_HEADER,
-    URI_SCHEME,
-    nested_counts,
-    playlist_body,
-    primary_artist,
-    reject_reason,
-    report_line,
-    track_uri,
-)
-from mixlens.functions.text import BOM, clean_artist_line, fold_name, split_on_line_feeds
-
-__all__ = [
-    "BOM",
-    "NOT_A_TRACK",
-    "NO_ARTIST",
-    "NULL_TRACK",
-    "REPORT_HEADER",
-    "SHARE_LINK",
-    "URI_SCHEME",
-    "clean_artist_line",
-    "fold_name",
-    "link_id",
-    "link_kind",
-    "nested_counts",
-    "playlist_body",
-    "primary_artist",
-    "reject_reason",
-    "report_line",
-    "split_on_line_feeds",
-    "track_uri",
-]

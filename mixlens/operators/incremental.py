@@ -6,10 +6,8 @@ row of it arrives. The merge state therefore keeps one compact row per page
 (per page and artist for counts) of every snapshot seen, never the items
 themselves, and combines states with ``max``, which is associative and
 idempotent: any split into batches, in any order, and any repeat of a batch
-gives the state of all rows at once.
-
-Each merge rewrites only the playlists a batch touches; the rows of other
-playlists are carried over as they are.
+gives the state of all rows at once. A batch thus only adds its own rows to the
+state and works out anew the playlists it touches.
 """
 
 from __future__ import annotations
@@ -71,7 +69,8 @@ COUNTS_TABLE = StructType(
 )
 
 
-def _combine_pages(rows: DataFrame) -> DataFrame:
+def combine_pages(rows: DataFrame) -> DataFrame:
+    """One row per page from the page states of any batches."""
     best = F.max(F.struct("fetched_at", "name", "n_items")).alias("b")
     return rows.groupBy(*PAGE_KEY).agg(best).select(*PAGE_KEY, "b.fetched_at", "b.name", "b.n_items")
 
@@ -84,9 +83,9 @@ def page_state(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("tracks.offset"), F.lit(0)).alias("offset"),
         "fetched_at",
         "name",
-        F.coalesce(F.size("tracks.items"), F.lit(0)).cast("bigint").alias("n_items"),
+        F.coalesce(F.array_size("tracks.items"), F.lit(0)).cast("bigint").alias("n_items"),
     )
-    return _combine_pages(rows)
+    return combine_pages(rows)
 
 
 def snapshot_rows(pages: DataFrame) -> DataFrame:
@@ -112,28 +111,6 @@ def snapshot_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _touched(batch_state: DataFrame) -> DataFrame:
-    return batch_state.select("playlist_id").distinct()
-
-
-def merge_pages(state: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """The page state after a batch: touched playlists recombined, others carried over."""
-    touched = _touched(batch_state)
-    kept = state.join(touched, "playlist_id", "left_anti")
-    redone = _combine_pages(
-        state.join(touched, "playlist_id", "left_semi").unionByName(batch_state)
-    )
-    return kept.unionByName(redone)
-
-
-def merge_snapshots(table: DataFrame, pages: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """The snapshot table after a batch, given the merged page state."""
-    touched = _touched(batch_state)
-    kept = table.join(touched, "playlist_id", "left_anti")
-    redone = snapshot_rows(pages.join(touched, "playlist_id", "left_semi"))
-    return kept.unionByName(redone)
-
-
 def page_counts(docs: DataFrame) -> DataFrame:
     """Per-page usable artist counts of a batch of document rows, one copy per page."""
     order = Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").desc(), F.col("copy").desc())
@@ -157,7 +134,8 @@ def page_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _keep_best_copy(rows: DataFrame) -> DataFrame:
+def combine_counts(rows: DataFrame) -> DataFrame:
+    """The latest copy of every page from the page counts of any batches."""
     best = rows.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "copy")).alias("b"))
     keys = best.select(*PAGE_KEY, F.col("b.fetched_at").alias("fetched_at"), F.col("b.copy").alias("copy"))
     return rows.join(keys, [*PAGE_KEY, "fetched_at", "copy"], "left_semi").dropDuplicates(
@@ -176,19 +154,10 @@ def current_artist_counts(counts: DataFrame) -> DataFrame:
     return current.groupBy("playlist_id", "artist").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def merge_page_counts(state: DataFrame, batch_counts: DataFrame) -> DataFrame:
-    """The page-count state after a batch: touched playlists recombined, others carried over."""
-    touched = _touched(batch_counts)
-    kept = state.join(touched, "playlist_id", "left_anti")
-    redone = _keep_best_copy(
-        state.join(touched, "playlist_id", "left_semi").unionByName(batch_counts)
-    )
-    return kept.unionByName(redone)
-
+def latest_rows(table: DataFrame) -> DataFrame:
+    """Each playlist's rows from the latest batch that touched it, without the column ``batch``.
 
-def merge_counts(table: DataFrame, counts_state: DataFrame, batch_counts: DataFrame) -> DataFrame:
-    """The counts table after a batch: rows of touched playlists replaced, others kept."""
-    touched = _touched(batch_counts)
-    kept = table.join(touched, "playlist_id", "left_anti")
-    redone = current_artist_counts(counts_state.join(touched, "playlist_id", "left_semi"))
-    return kept.unionByName(redone)
+    A batch that was stopped and run again may have stored a row twice; it counts once.
+    """
+    latest = table.groupBy("playlist_id").agg(F.max("batch").alias("batch"))
+    return table.join(latest, ["playlist_id", "batch"], "left_semi").drop("batch").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.operators import snapshots as snap
@@ -23,7 +23,7 @@ def summarize_pages(docs: DataFrame) -> DataFrame:
         "snapshot_id",
         "fetched_at",
         F.coalesce(F.col("tracks.offset"), F.lit(0)).alias("offset"),
-        F.coalesce(F.size(items), F.lit(0)).cast("bigint").alias("n_items"),
+        F.coalesce(F.array_size(items), F.lit(0)).cast("bigint").alias("n_items"),
         F.coalesce(F.transform(items, lambda it: it["track"]["id"]), F.array().cast("array<string>")).alias(
             "track_ids"
         ),
@@ -89,7 +89,7 @@ def ingest_docs(spark: SparkSession, docs: DataFrame, out: str) -> DataFrame:
     items = snap.current_items(docs, by_position=True).select(*INGEST_COLUMNS)
     kind = F.when(F.col("reason").isNull(), F.lit("entries")).otherwise(F.lit("quarantine"))
     items.withColumn("kind", kind).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(out).select(*INGEST_COLUMNS)
+    return spark.read.schema(items.schema).parquet(out).select(*INGEST_COLUMNS)
 
 
 def ingest_playlist_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -165,11 +165,16 @@ def repeated_tracks(spark: SparkSession, root: str) -> DataFrame:
     return per.where(F.col("n") >= 2)
 
 
+def _content(page: str) -> Column:
+    """A digest of all of a ``page``'s items, so that grouping by it does not move the items themselves."""
+    return F.md5(F.to_json(page, {"ignoreNullFields": "false"}))
+
+
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist: snapshots, rows, exact repeats, fetch span and current snapshot."""
     docs = _docs(spark, root)
     distinct_rows = (
-        docs.groupBy("id", "snapshot_id", "name", "fetched_at", "tracks")
+        docs.groupBy("id", "snapshot_id", "name", "fetched_at", _content("tracks"))
         .agg(F.count(F.lit(1)).alias("c"))
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("n_distinct"))
@@ -195,12 +200,11 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Sets of exactly equal document rows, nested items included, with their size."""
     docs = _docs(spark, root)
-    sets = docs.groupBy("id", "snapshot_id", "name", "fetched_at", "tracks").agg(
+    offset = F.col("tracks.offset").alias("offset")
+    sets = docs.groupBy("id", "snapshot_id", "name", offset, "fetched_at", _content("tracks")).agg(
         F.count(F.lit(1)).alias("copies")
     )
-    return sets.where(F.col("copies") >= 2).select(
-        "id", "snapshot_id", F.col("tracks.offset").alias("offset"), "fetched_at", "copies"
-    )
+    return sets.where(F.col("copies") >= 2).select("id", "snapshot_id", "offset", "fetched_at", "copies")
 
 
 def latest_two_snapshots(docs: DataFrame) -> DataFrame:

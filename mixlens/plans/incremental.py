@@ -1,83 +1,81 @@
 """Incremental jobs: merging batches of playlist pages into kept tables.
 
-A table kept by these jobs lives in one folder with two numbered-version
-tables under it (see ``mixlens.sinks.versions``):
+A table kept by these jobs lives in one folder with two Parquet tables under it,
+both with a partition for every batch:
 
-* ``pages`` - the merge state, one compact row per page (or per page and
-  artist) of every snapshot seen;
-* ``table`` - the published result, one row per playlist (or per playlist and
-  artist).
+* ``pages`` - what the batch says about its pages, one compact row per page (or
+  per page and artist);
+* ``table`` - the published rows of the playlists the batch touches, worked out
+  from all their pages so far. A playlist's rows in its latest batch are current.
 
-Batch ``n`` reads the latest versions below ``n`` and writes version ``n`` of
-both, state first. A stream uses its micro-batch id as ``n``; a replayed
-micro-batch therefore rewrites the same version from the same inputs.
+A batch therefore writes as much as it touches, however large the table is, and
+nothing is ever rewritten. A stream uses its micro-batch id as the batch number; a
+replayed micro-batch adds the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mixlens.operators import incremental as inc
 from mixlens.session import new_run_dir
-from mixlens.sinks.versions import latest_version, read_latest, read_version, write_version
+from mixlens.sinks.tables import append_rows
 from mixlens.sources import read_table
 
 # How many arrival-ordered batches the replay of a stored export uses.
 REPLAY_BATCHES = 4
 
 
+def _batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of every batch at ``path`` with their number in ``batch``; none before the first batch."""
+    schema = StructType([*schema.fields, StructField("batch", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _merge(
-    batch_rows: DataFrame,
+    summary: DataFrame,
     table: str,
-    version: int,
-    summarize,
-    merge_state,
-    merge_table,
-    state_schema,
-    table_schema,
+    batch: int,
+    combine: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame], DataFrame],
 ) -> None:
-    spark = batch_rows.sparkSession
-    pages_path, table_path = f"{table}/pages", f"{table}/table"
-    batch = summarize(batch_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        before = latest_version(spark, pages_path, before=version)
-        state = read_version(spark, pages_path, before, state_schema)
-        write_version(merge_state(state, batch), pages_path, version)
-        merged = read_version(spark, pages_path, version, state_schema)
-        shown = read_version(
-            spark, table_path, latest_version(spark, table_path, before=version), table_schema
-        )
-        write_version(merge_table(shown, merged, batch), table_path, version)
-    finally:
-        batch.unpersist()
-
-
-def merge_snapshot_batch(docs: DataFrame, table: str, version: int) -> None:
+    """Add a batch's ``summary`` to the pages at ``table`` and publish the playlists it touches."""
+    append_rows(summary, f"{table}/pages/batch={batch}")
+    pages = _batches(summary.sparkSession, f"{table}/pages", summary.schema).where(F.col("batch") <= batch)
+    touched = pages.where((F.col("batch") == batch) & F.col("playlist_id").isNotNull()).select("playlist_id").distinct()
+    known = combine(pages.drop("batch").join(touched, "playlist_id", "left_semi"))
+    # A playlist left without rows still gets one, which hides those of earlier batches.
+    append_rows(touched.join(publish(known), "playlist_id", "left"), f"{table}/table/batch={batch}")
+
+
+def merge_snapshot_batch(docs: DataFrame, table: str, batch: int) -> None:
     """Merge a batch of document rows into the per-playlist snapshot table at ``table``."""
-    _merge(
-        docs, table, version, inc.page_state, inc.merge_pages, inc.merge_snapshots,
-        inc.PAGE_STATE, inc.SNAPSHOT_TABLE,
-    )
+    _merge(inc.page_state(docs), table, batch, inc.combine_pages, inc.snapshot_rows)
 
 
-def merge_count_batch(docs: DataFrame, table: str, version: int) -> None:
+def merge_count_batch(docs: DataFrame, table: str, batch: int) -> None:
     """Merge a batch of document rows into the per-playlist artist counts at ``table``."""
-    _merge(
-        docs, table, version, inc.page_counts, inc.merge_page_counts, inc.merge_counts,
-        inc.PAGE_COUNTS, inc.COUNTS_TABLE,
-    )
+    _merge(inc.page_counts(docs), table, batch, inc.combine_counts, inc.current_artist_counts)
 
 
 def snapshot_table(spark: SparkSession, table: str) -> DataFrame:
-    """The latest published snapshot table at ``table``."""
-    return read_latest(spark, f"{table}/table", inc.SNAPSHOT_TABLE)
+    """The current snapshot of every playlist at ``table``."""
+    return inc.latest_rows(_batches(spark, f"{table}/table", inc.SNAPSHOT_TABLE))
 
 
 def counts_table(spark: SparkSession, table: str) -> DataFrame:
-    """The latest published artist counts at ``table``."""
-    return read_latest(spark, f"{table}/table", inc.COUNTS_TABLE)
+    """The current artist counts of every playlist at ``table``."""
+    return inc.latest_rows(_batches(spark, f"{table}/table", inc.COUNTS_TABLE)).where(F.col("artist").isNotNull())
 
 
 def arrival_batches(docs: DataFrame, n: int) -> list[DataFrame]:
@@ -101,6 +99,6 @@ def upsert_playlist_snapshots(spark: SparkSession, root: str, batches: int = REP
     """
     table = new_run_dir(spark, "snapshots")
     docs = read_table(spark, root, "playlist_docs")
-    for version, batch in enumerate(arrival_batches(docs, batches)):
-        merge_snapshot_batch(batch, table, version)
+    for number, batch in enumerate(arrival_batches(docs, batches)):
+        merge_snapshot_batch(batch, table, number)
     return snapshot_table(spark, table)

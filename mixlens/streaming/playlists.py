@@ -2,10 +2,9 @@
 
 Each job reads new files of a folder as a stream with the table's declared
 schema and merges every micro-batch with ``foreachBatch``. Progress lives in
-the query's checkpoint folder; the merge of micro-batch ``n`` writes version
-``n`` of the kept table (or, for appends, skips batches already stored), so a
-restart that replays the last unfinished micro-batch neither skips nor counts
-anything twice.
+the query's checkpoint folder; merging a micro-batch again changes nothing (and
+appends skip batches already stored), so a restart that replays the last
+unfinished micro-batch neither skips nor counts anything twice.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir, oracle_sql, run_duckdb
+from mixlens.plans import streams
 from mixlens.plans.generation import append_tracks, seed_store
 from mixlens.plans.incremental import (
     arrival_batches,
@@ -36,7 +37,7 @@ def test_snapshot_merge_ignores_order_and_repeats(spark, scratch):
     assert_same_rows(snapshot_table(spark, scratch), run_duckdb(root, oracle_sql("playlist_snapshots")))
 
 
-def test_rerun_of_a_batch_rewrites_its_version(spark, scratch):
+def test_rerun_of_a_batch_changes_nothing(spark, scratch):
     root = data_dir("sf0.001")
     batches = arrival_batches(read_table(spark, root, "playlist_docs"), 2)
     merge_count_batch(batches[0], scratch, 0)
@@ -45,6 +46,37 @@ def test_rerun_of_a_batch_rewrites_its_version(spark, scratch):
     assert_same_rows(counts_table(spark, scratch), run_duckdb(root, oracle_sql("artist_counts")))
 
 
+def test_a_batch_writes_only_the_playlists_it_touches(spark, scratch):
+    docs = read_table(spark, data_dir("sf0.001"), "playlist_docs")
+    merge_count_batch(docs, scratch, 0)
+    one = docs.where(F.col("id").isNotNull()).orderBy("id").limit(1).collect()[0]["id"]
+    before = counts_table(spark, scratch).collect()
+    # A newer snapshot without any items: all counts of this playlist vanish, the others stay.
+    emptied = docs.where(F.col("id") == one).withColumns(
+        {
+            "snapshot_id": F.lit("newer"),
+            "fetched_at": F.col("fetched_at") + F.expr("interval 1 year"),
+            "tracks": F.col("tracks").withField("items", F.slice("tracks.items", 1, 0)),
+        }
+    )
+    merge_count_batch(emptied, scratch, 1)
+    for kept in ("pages", "table"):
+        written = spark.read.parquet(f"{scratch}/{kept}/batch=1").select("playlist_id").distinct().collect()
+        assert [r.playlist_id for r in written] == [one]
+    assert_same_rows(counts_table(spark, scratch), [r for r in before if r.playlist_id != one])
+
+
+def test_tables_are_empty_before_the_first_batch(spark, scratch):
+    assert counts_table(spark, f"{scratch}/none").count() == snapshot_table(spark, f"{scratch}/none").count() == 0
+
+
+def test_stream_jobs_read_the_stored_tables(spark):
+    root = data_dir("odd")
+    assert_same_rows(streams.stream_artist_counts(spark, root), run_duckdb(root, oracle_sql("artist_counts")))
+    assert_same_rows(streams.stream_playlist_snapshots(spark, root), run_duckdb(root, oracle_sql("playlist_snapshots")))
+    assert streams.stream_track_appends(spark, root).count() > 0
+
+
 def test_count_stream_survives_a_restart(spark, scratch):
     root = data_dir("sf0.001")
     docs = read_table(spark, root, "playlist_docs")

@@ -94,3 +94,8 @@ def test_several_tasks_write_a_large_market(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert stored.count() == 400
     assert len(stored.inputFiles()) > 1
+
+
+def test_ingesting_no_documents_gives_an_empty_table(spark, scratch):
+    none = documents._docs(spark, data_dir("sf0.001")).limit(0)
+    assert documents.ingest_docs(spark, none, f"{scratch}/items").count() == 0
