@@ -90,12 +90,21 @@ def find_contamination(
         )
     hits = stored(placed.join(wanted, ["size", "run"]), "benchmark-hits")
 
-    # A window alike enough shares at least that part of the item's runs.
+    # A window alike enough lacks few of the item's runs, so it has one of any that are more than those.
+    # Documents meet an item at its rarest runs only: a phrase that many of both share brings none together.
+    holders = hits.groupBy("size", "run").agg(F.count(F.lit(1)).alias("holders"))
+    rarer = Window.partitionBy(*version).orderBy("holders", "run").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = runs.join(holders, ["size", "run"], "left").withColumns({"holders": F.coalesce("holders", F.lit(0))})
+    ranked = ranked.withColumn("before", F.coalesce(F.sum("times").over(rarer), F.lit(0)))
+    rare = ranked.where(F.col("before") <= (1 - SIMILARITY) * F.col("n_runs") + 1e-6).select(*version, "run")
     pair = [*own, *version]
+    met = hits.select(*own, "size", "run").join(rare, ["size", "run"]).select(*pair).distinct()
+
+    # A window alike enough shares at least that part of the item's runs.
+    places = hits.groupBy(*own, "size", "run").agg(F.sort_array(F.collect_set("place")).alias("places"))
     shared = (
-        hits.groupBy(*own, "size", "run")
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
-        .join(runs, ["size", "run"])
+        met.join(runs, version)
+        .join(places, [*own, "size", "run"])
         .groupBy(*pair)
         .agg(F.sum(F.least(F.size("places"), "times")).alias("n"), F.collect_list(F.struct("places", "times")).alias("shared"))
         .where(F.col("n") / F.col("n_runs") >= SIMILARITY)

@@ -32,7 +32,10 @@ def test_leaks_equal_a_comparison_with_every_window(spark):
     word = lambda: f"w{rng.randrange(400)}"
     items = [" ".join(word() for _ in range(n)) for n in (3, 5, 6, 9, 12, 30, 60, 60)]
     items += ["a b c d e " * 6, "", None, items[3]]
-    docs = [None, "", "w1", "a b c d e " * 9]
+    # An invented phrase that many items and documents share.
+    phrase = "choose the one right answer to this question"
+    items += [" ".join([phrase, *[word() for _ in range(n)]]) for n in (4, 20, 20, 40)]
+    docs = [None, "", "w1", "a b c d e " * 9] + [" ".join([word(), phrase, word()])] * 5
     for item in [i for i in items if i] * 10:
         copy = item.split()
         for _ in range(rng.randrange(3)):
