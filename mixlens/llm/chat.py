@@ -26,6 +26,8 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 # What each repair costs; a turn with an unknown role takes any role at half the price.
 MERGE, RELABEL, INSERT = 1.0, 2.0, 3.0
+# Turns and bytes of text that a task holds at a time, about.
+TASK_TURNS, TASK_BYTES = 200_000, 64 << 20
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 NEVER = np.inf
@@ -135,11 +137,13 @@ def format_chats(
     spark = turns.sparkSession
     shared_dir(spark)
     order = ["key", "turn", "role", F.xxhash64("text"), "spread"]
+    n_turns, n_bytes = turns.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_turns // TASK_TURNS + 1, n_bytes // TASK_BYTES + 1)
     # Equal rows can stand in any order, so a number of their own lets them be split.
     placed = (
         turns.select(F.col(key).alias("key"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
         .withColumn("spread", F.monotonically_increasing_id())
-        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .select("key", "turn", "role", "text", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
         .checkpoint()

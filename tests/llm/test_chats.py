@@ -76,5 +76,13 @@ def test_chats_are_rendered_well_formed(spark):
     assert cost_of(declared, path) == cost_of(declared, alone)
 
 
+def test_more_turns_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TASK_TURNS", 20)
+    turns = [(c, i, "user", "x") for c in range(3) for i in range(200)]
+    rows = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert rows.rdd.getNumPartitions() == 600 // 20 + 1
+    assert all(text.count("x") == 200 for text in rendered(rows.collect()).values())
+
+
 def test_no_turns(spark):
     assert chat.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
