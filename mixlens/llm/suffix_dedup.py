@@ -123,14 +123,14 @@ def _mark(batches: Iterator[pa.RecordBatch], whole: bool = True) -> Iterator[pa.
 
 
 RUNS = (
-    "group int, shared array<int>, rests array<binary>, before array<binary>, doc array<bigint>, same array<int>, "
+    "group int, shared array<int>, rests array<binary>, before array<binary>, doc array<bigint>, same array<bigint>, "
     "first array<int>, n array<bigint>, hashes array<bigint>"
 )
 
 
 def _run_batch(rows: list[tuple]) -> pa.RecordBatch:
     ints, longs, blobs = (pa.list_(t) for t in (pa.int32(), pa.int64(), pa.binary()))
-    types = [pa.int32(), ints, blobs, blobs, longs, ints, ints, longs, longs]
+    types = [pa.int32(), ints, blobs, blobs, longs, longs, ints, longs, longs]
     names = [c.split()[0] for c in RUNS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -224,7 +224,7 @@ def _merge_group(table: pa.Table) -> pa.Table:
         anchor = runs[r]["first"][k] + len(before[i])
         for name, value in zip(found, (runs[r]["doc"][k], runs[r]["same"][k], anchor - e + 1, anchor - d + WINDOW)):
             found[name].append(value)
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
     return pa.table({name: pa.array(v, t) for (name, v), t in zip(found.items(), types)})
 
 
@@ -268,7 +268,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     keys = in_tasks(texts, _anchor_strings, "key bigint").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     keys = stored(keys.where("n > 1").select("key"), "anchor-strings")
     known = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-    marks = in_tasks(texts, _mark, "doc bigint, same int, key bigint, whole bigint, first int, last int, anchor int")
+    marks = in_tasks(texts, _mark, "doc bigint, same bigint, key bigint, whole bigint, first int, last int, anchor int")
     shared = stored(marks.join(known, "key", "left_semi"), "shared-anchors")
 
     where = F.struct("doc", "same", "first", "last", "anchor")
@@ -290,7 +290,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     runs = stored(in_tasks(cut, _sorted_runs(groups), RUNS), "sorted-runs")
 
     merged = runs.where("group is not null").groupBy("group").applyInArrow(
-        _merge_group, "doc bigint, same int, lo int, hi int"
+        _merge_group, "doc bigint, same bigint, lo int, hi int"
     )
     windows = runs.where("group is null").select(
         F.col("doc")[0].alias("doc"), F.col("same")[0].alias("same"), F.col("n")[0].alias("n"),
@@ -327,12 +327,12 @@ def remove_repeats(
     others = [c for c in docs.columns if c != text and c not in measures]
     rows = docs.select(
         F.col(key).cast("bigint").alias("doc"),
-        F.hash(text).alias("same"),
+        F.xxhash64(text).alias("same"),
         F.col(text).cast("binary").alias("text"),
         F.struct(*others).alias("row"),
     )
     spans = repeated_spans(rows.select("doc", "same", "text"))
-    by_text = spans.groupBy("doc", "same").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+    by_text = spans.groupBy("doc", "same").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
     kind = rows.schema["row"].dataType.simpleString()
     cut = in_tasks(
         _same_text(rows, by_text, "left").select("row", "text", "spans"),
