@@ -266,3 +266,11 @@ def test_churn_over_every_consecutive_snapshot_pair(spark):
     assert got.columns == [
         "playlist_id", "old_snapshot", "new_snapshot", "new_seq", "n_added", "n_removed", "n_moved", "n_kept"
     ]
+
+
+def test_report_keeps_a_line_break_in_a_name(spark, scratch):
+    d = docs(spark, {"P": [track("a", ["two\nlines"]), track("b", ["X"])]})
+    rows = overlap_report_to(spark, d, groups(spark, "g", ["P"]), scratch + "/out").orderBy("line_no").collect()
+    assert [r.artist for r in rows] == [None, "X", "two\nlines"]
+    texts = [open(f, encoding="utf-8", newline="").read() for f in sorted(glob.glob(f"{scratch}/out/text/group_id=g/part-*"))]
+    assert "".join(texts) == "".join(r.line + "\n" for r in rows)
