@@ -52,3 +52,8 @@ def test_groups_with_a_long_playlist_cost_as_much_as_their_shortest(spark):
     slots = ov.group_slots(_groups(spark, "long", "short", "long", "short"))
     rows = _few_rows(ov.intersect_slots(_counts(spark), slots))
     assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [2, 1, 2, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
+
+
+def test_two_slots_with_a_long_playlist(spark):
+    rows = _few_rows(ov.common_in_first(_counts(spark), _groups(spark, "long", "short", "none"), 2))
+    assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [2, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
