@@ -57,3 +57,8 @@ def test_groups_with_a_long_playlist_cost_as_much_as_their_shortest(spark):
 def test_two_slots_with_a_long_playlist(spark):
     rows = _few_rows(ov.common_in_first(_counts(spark), _groups(spark, "long", "short", "none"), 2))
     assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [2, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
+
+
+def test_shared_artists_are_counted_once_for_equal_groups(spark):
+    rows = _few_rows(ov.count_shared(_counts(spark), ov.group_slots(_groups(spark, "long", "long"))))
+    assert sorted(map(tuple, rows)) == sorted((f"g{g}", LONG) for g in range(GROUPS))
