@@ -6,7 +6,8 @@ All playlists, ids and names here are made up for the tests.
 from __future__ import annotations
 
 from mixlens.operators import overlap as ov
-from mixlens.schemas import COMPARE_GROUPS
+from mixlens.plans.files import overlap_from_files
+from mixlens.schemas import ARTIST_LINES, COMPARE_GROUPS, SOURCE_LABELS
 
 GROUPS, LONG = 100, 1_000
 
@@ -62,3 +63,11 @@ def test_two_slots_with_a_long_playlist(spark):
 def test_shared_artists_are_counted_once_for_equal_groups(spark):
     rows = _few_rows(ov.count_shared(_counts(spark), ov.group_slots(_groups(spark, "long", "long"))))
     assert sorted(map(tuple, rows)) == sorted((f"g{g}", LONG) for g in range(GROUPS))
+
+
+def test_files_of_a_long_playlist(spark):
+    lines = [(f"{r.playlist_id}.txt", i, r.artist) for i, r in enumerate(_counts(spark).collect(), 1)]
+    lines = spark.createDataFrame([dict(zip(("path", "line_no", "line"), r)) for r in lines], ARTIST_LINES)
+    labels = spark.createDataFrame([("long.txt", "long"), ("short.txt", "short")], SOURCE_LABELS)
+    rows = _few_rows(overlap_from_files(lines, labels, _groups(spark, "short", "long")))
+    assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [1, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
