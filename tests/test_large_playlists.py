@@ -71,3 +71,8 @@ def test_files_of_a_long_playlist(spark):
     labels = spark.createDataFrame([("long.txt", "long"), ("short.txt", "short")], SOURCE_LABELS)
     rows = _few_rows(overlap_from_files(lines, labels, _groups(spark, "short", "long")))
     assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [1, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
+
+
+def test_three_slots_with_a_long_playlist(spark):
+    rows = _few_rows(ov.common_in_first(_counts(spark), _groups(spark, "long", "long", "short"), 3))
+    assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [2, 2, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
