@@ -76,3 +76,12 @@ def test_files_of_a_long_playlist(spark):
 def test_three_slots_with_a_long_playlist(spark):
     rows = _few_rows(ov.common_in_first(_counts(spark), _groups(spark, "long", "long", "short"), 3))
     assert sorted(map(tuple, rows)) == sorted((f"g{g}", a, [2, 2, 1]) for g in range(GROUPS) for a in ("a1", "a2"))
+
+
+def test_pairs_look_up_the_smaller_playlist(spark):
+    ones = spark.range(GROUPS).selectExpr("concat('s', id) playlist_id", "'a7' artist", "1L n")
+    counts = _counts(spark).unionByName(ones)
+    pairs = [(f"g{g}", slot, p) for g in range(GROUPS) for slot, p in enumerate(("long", f"s{g}", "none"))]
+    rows = _few_rows(ov.pair_overlap(counts, spark.createDataFrame(pairs, COMPARE_GROUPS)))
+    want = [(0, 1, 1, LONG, 1 / LONG), (0, 2, 0, LONG, 0.0), (1, 2, 0, 1, 0.0)]
+    assert sorted(map(tuple, rows)) == sorted((f"g{g}", *w) for g in range(GROUPS) for w in want)
