@@ -5,9 +5,12 @@ All playlists, ids and names here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from mixlens.operators import overlap as ov
+from mixlens.operators import snapshots as snap
 from mixlens.plans.files import overlap_from_files
-from mixlens.schemas import ARTIST_LINES, COMPARE_GROUPS, SOURCE_LABELS
+from mixlens.schemas import ARTIST_LINES, COMPARE_GROUPS, PLAYLIST_DOCS, SOURCE_LABELS
 
 GROUPS, LONG = 100, 1_000
 
@@ -85,3 +88,29 @@ def test_pairs_look_up_the_smaller_playlist(spark):
     rows = _few_rows(ov.pair_overlap(counts, spark.createDataFrame(pairs, COMPARE_GROUPS)))
     want = [(0, 1, 1, LONG, 1 / LONG), (0, 2, 0, LONG, 0.0), (1, 2, 0, 1, 0.0)]
     assert sorted(map(tuple, rows)) == sorted((f"g{g}", *w) for g in range(GROUPS) for w in want)
+
+
+T0 = dt.datetime(2026, 10, 1)
+TEXT = 1_000
+
+
+def _pages(spark, offsets, snapshot="s", day=0, text=TEXT):
+    """Pages of ten tracks with long names; the track at a position is named after its page."""
+    item = lambda page, i: {
+        "track": {"id": f"{page}-{i}", "name": f"{page}-{i}" * text, "type": "track", "artists": [{"name": f"a{i}", "id": f"a{i}"}]}
+    }
+    rows = [
+        ("P", snapshot, "n", T0 + dt.timedelta(days=day, hours=k), {"offset": at, "items": [item(at, i) for i in range(10)]})
+        for k, at in enumerate(offsets)
+    ]
+    return spark.createDataFrame(rows, PLAYLIST_DOCS)
+
+
+def test_only_items_of_overlapping_pages_are_compared(spark):
+    offsets = [0, 10, 2_005, 1_995, 1_998, 20, 3_995, 30, 4_010]
+    want = {}
+    for at in offsets:  # later pages win
+        want |= {at + i: f"{at}-{i}" for i in range(10)}
+    rows, moved = _metrics(snap.current_items(_pages(spark, offsets, text=1), by_position=True), "shuffleRecordsWritten")
+    assert {r.pos: r.track_id for r in rows} == want and len(rows) == len(want)
+    assert max(moved) <= 30
