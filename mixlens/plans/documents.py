@@ -233,7 +233,7 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     chosen = two.select("playlist_id", F.col("new_snapshot").alias("snapshot_id")).unionByName(
         two.select("playlist_id", F.col("old_snapshot").alias("snapshot_id"))
     )
-    items = snap.items_by_position(snap.pages_of(docs, chosen))
+    items = snap.items_by_position(snap.pages_of(docs, chosen, snap.tracks_cut_to("id")))
     tagged = items.join(two, "playlist_id").select(
         "playlist_id",
         "pos",
@@ -277,7 +277,7 @@ def snapshot_churn(docs: DataFrame) -> DataFrame:
     ``(playlist, pair, track)``, so no playlist's history is gathered in one task.
     """
     seq = snapshot_sequence(docs).select("playlist_id", "snapshot_id", "seq")
-    items = snap.items_by_position(snap.pages_of(docs, seq))
+    items = snap.items_by_position(snap.pages_of(docs, seq, snap.tracks_cut_to("id")))
     firsts = (
         items.where(F.col("track.id").isNotNull())
         .groupBy("playlist_id", "snapshot_id", F.col("track.id").alias("track_id"))

@@ -9,6 +9,7 @@ import datetime as dt
 
 from mixlens.operators import overlap as ov
 from mixlens.operators import snapshots as snap
+from mixlens.plans.documents import snapshot_churn
 from mixlens.plans.files import overlap_from_files
 from mixlens.schemas import ARTIST_LINES, COMPARE_GROUPS, PLAYLIST_DOCS, SOURCE_LABELS
 
@@ -114,3 +115,15 @@ def test_only_items_of_overlapping_pages_are_compared(spark):
     rows, moved = _metrics(snap.current_items(_pages(spark, offsets, text=1), by_position=True), "shuffleRecordsWritten")
     assert {r.pos: r.track_id for r in rows} == want and len(rows) == len(want)
     assert max(moved) <= 30
+
+
+def _little_text(df):
+    rows, moved = _metrics(df, "dataSize")
+    assert sum(moved) < 10 * 10 * TEXT
+    return rows
+
+
+def test_churn_moves_only_track_ids(spark):
+    docs = _pages(spark, range(0, 100, 10)).unionByName(_pages(spark, range(0, 90, 10), "t", day=1))
+    (row,) = _little_text(snapshot_churn(docs))
+    assert (row.n_added, row.n_removed, row.n_moved, row.n_kept) == (0, 10, 0, 90)
