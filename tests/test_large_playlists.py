@@ -127,3 +127,8 @@ def test_churn_moves_only_track_ids(spark):
     docs = _pages(spark, range(0, 100, 10)).unionByName(_pages(spark, range(0, 90, 10), "t", day=1))
     (row,) = _little_text(snapshot_churn(docs))
     assert (row.n_added, row.n_removed, row.n_moved, row.n_kept) == (0, 10, 0, 90)
+
+
+def test_artists_in_order_move_only_names(spark):
+    rows = _little_text(snap.current_artist_positions(_pages(spark, range(0, 100, 10))))
+    assert sorted((r.pos, r.artist) for r in rows) == [(i, f"a{i % 10}") for i in range(100)]
