@@ -124,9 +124,9 @@ def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _track_items(docs: DataFrame, by_position: bool = False) -> DataFrame:
+def _track_items(docs: DataFrame) -> DataFrame:
     """Current items that are tracks: track not NULL and type exactly ``'track'``."""
-    items = snap.current_items(docs, by_position)
+    items = snap.current_items(docs)
     return items.where(F.col("track").isNotNull() & (F.col("track_type") == "track"))
 
 
@@ -158,8 +158,10 @@ def track_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Tracks held more than once by the same playlist, with their positions."""
-    items = _track_items(_docs(spark, root), by_position=True).where(F.col("track_id").isNotNull())
-    per = items.groupBy("playlist_id", "track_id").agg(
+    docs = _docs(spark, root)
+    pages = snap.pages_of(docs, snap.playlist_heads(docs, with_name=False), snap.tracks_cut_to("id", "type"))
+    tracks = snap.items_by_position(pages).where((F.col("track.type") == "track") & F.col("track.id").isNotNull())
+    per = tracks.groupBy("playlist_id", F.col("track.id").alias("track_id")).agg(
         F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("pos")).alias("positions")
     )
     return per.where(F.col("n") >= 2)

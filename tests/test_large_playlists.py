@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from mixlens.operators import overlap as ov
 from mixlens.operators import snapshots as snap
-from mixlens.plans.documents import snapshot_churn
+from mixlens.plans.documents import repeated_tracks, snapshot_churn
 from mixlens.plans.files import overlap_from_files
 from mixlens.schemas import ARTIST_LINES, COMPARE_GROUPS, PLAYLIST_DOCS, SOURCE_LABELS
 
@@ -132,3 +134,11 @@ def test_churn_moves_only_track_ids(spark):
 def test_artists_in_order_move_only_names(spark):
     rows = _little_text(snap.current_artist_positions(_pages(spark, range(0, 100, 10))))
     assert sorted((r.pos, r.artist) for r in rows) == [(i, f"a{i % 10}") for i in range(100)]
+
+
+def test_repeated_tracks_move_only_ids(spark, scratch):
+    docs = _pages(spark, [0, 10, 20])
+    again = docs.withColumn("tracks", F.struct((F.col("tracks.offset") + 100).alias("offset"), "tracks.items"))
+    docs.unionByName(again).write.parquet(f"{scratch}/playlist_docs.parquet")
+    rows = _little_text(repeated_tracks(spark, scratch))
+    assert len(rows) == 30 and all(r.n == 2 and r.positions[1] - r.positions[0] == 100 for r in rows)
