@@ -71,3 +71,23 @@ def assert_same_rows(df, expected: list[tuple]) -> None:
     missing = [r for r in want if r not in found][:5]
     extra = [r for r in got if r not in wanted][:5]
     assert got == want, f"missing {missing}, unexpected {extra}"
+
+
+def metrics_of(df, name):
+    """Runs ``df``; gives its rows and this metric of every step it ran, broadcasts left out."""
+    rows, found = df.collect(), []
+
+    def walk(node):
+        values, kind = node.metrics(), node.getClass().getSimpleName()
+        if values.contains(name) and kind != "BroadcastExchangeExec":
+            found.append(values.apply(name).value())
+        if kind == "AdaptiveSparkPlanExec":
+            walk(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            walk(node.plan())
+        elif kind != "ReusedExchangeExec":
+            for i in range(node.children().size()):
+                walk(node.children().apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return rows, found

@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from support import metrics_of
 from mixlens.operators import overlap as ov
 from mixlens.operators import snapshots as snap
 from mixlens.plans.documents import repeated_tracks, snapshot_churn
@@ -18,28 +19,8 @@ from mixlens.schemas import ARTIST_LINES, COMPARE_GROUPS, PLAYLIST_DOCS, SOURCE_
 GROUPS, LONG = 100, 1_000
 
 
-def _metrics(df, name):
-    """Runs ``df``; gives its rows and this metric of every step it ran, broadcasts left out."""
-    rows, found = df.collect(), []
-
-    def walk(node):
-        values, kind = node.metrics(), node.getClass().getSimpleName()
-        if values.contains(name) and kind != "BroadcastExchangeExec":
-            found.append(values.apply(name).value())
-        if kind == "AdaptiveSparkPlanExec":
-            walk(node.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            walk(node.plan())
-        elif kind != "ReusedExchangeExec":
-            for i in range(node.children().size()):
-                walk(node.children().apply(i))
-
-    walk(df._jdf.queryExecution().executedPlan())
-    return rows, found
-
-
 def _few_rows(df):
-    rows, made = _metrics(df, "numOutputRows")
+    rows, made = metrics_of(df, "numOutputRows")
     assert max(made) < GROUPS * LONG / 10
     return rows
 
@@ -114,13 +95,13 @@ def test_only_items_of_overlapping_pages_are_compared(spark):
     want = {}
     for at in offsets:  # later pages win
         want |= {at + i: f"{at}-{i}" for i in range(10)}
-    rows, moved = _metrics(snap.current_items(_pages(spark, offsets, text=1), by_position=True), "shuffleRecordsWritten")
+    rows, moved = metrics_of(snap.current_items(_pages(spark, offsets, text=1), by_position=True), "shuffleRecordsWritten")
     assert {r.pos: r.track_id for r in rows} == want and len(rows) == len(want)
     assert max(moved) <= 30
 
 
 def _little_text(df):
-    rows, moved = _metrics(df, "dataSize")
+    rows, moved = metrics_of(df, "dataSize")
     assert sum(moved) < 10 * 10 * TEXT
     return rows
 

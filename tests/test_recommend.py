@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from support import data_dir
+from support import data_dir, metrics_of
 from mixlens.operators.damaged import possible_names
 from mixlens.operators.pairs import pair_counts
 from mixlens.operators.recommend import recommend
@@ -97,3 +97,10 @@ def test_lost_characters_match_only_what_was_lost(spark):
     # Joined on what can't be lost, never every text with every name.
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_pairs_are_never_moved(spark):
+    """A set of 3,000 makes 4.5 million pairs; only its entries go from task to task."""
+    counted = pair_counts(_rows(spark, {"long": [f"a{i}" for i in range(3_000)]}), "playlist_id", "artist", 500)
+    (row,), moved = metrics_of(counted.agg(F.count("n").alias("pairs"), F.sum("n").alias("n")), "shuffleRecordsWritten")
+    assert row.pairs == row.n == 3_000 * 2_999 // 2 and max(moved) < 100_000
