@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir, metrics_of
 from mixlens.operators.damaged import possible_names
-from mixlens.operators.pairs import pair_counts
+from mixlens.operators.pairs import nearest, pair_counts
 from mixlens.operators.recommend import recommend
 from mixlens.plans.overlap import current_counts
 
@@ -99,6 +99,20 @@ def test_lost_characters_match_only_what_was_lost(spark):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_the_nearest_are_those_of_all_pairs(spark):
+    """Long sets, ties by name and members met only once, in blocks smaller than the sets."""
+    rng = random.Random(4)
+    names = [f"a{i}" for i in range(150)]
+    sets = {f"p{i}": rng.sample(names[:100], rng.choice([1, 2, 5, 12])) for i in range(40)} | {"long": names}
+    met = Counter(p for own in sets.values() for p in itertools.permutations(own, 2))
+    held = Counter(a for own in sets.values() for a in own)
+    want = {
+        (a, b, met[a, b], held[a]) for a in names for b in sorted(set(names) - {a}, key=lambda b: (-met[a, b], b))[:7]
+    }
+    got = nearest(_rows(spark, sets), "playlist_id", "artist", 7, block_members=40).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
 def test_pairs_are_never_moved(spark):
     """A set of 3,000 makes 4.5 million pairs; only its entries go from task to task."""
     counted = pair_counts(_rows(spark, {"long": [f"a{i}" for i in range(3_000)]}), "playlist_id", "artist", 500)
